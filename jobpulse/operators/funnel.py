@@ -28,29 +28,33 @@ FUNNEL_COLUMNS = FACT_KEYS + ["disqualified_application", "qualified_application
                               "conversion", "clicks", "bid_set", "spend_hour"]
 
 
-def keyed(events: DataFrame) -> DataFrame:
+def keyed(events: DataFrame, by=()) -> DataFrame:
     """Project events to the fact grain: null ids read 0, date and hour named."""
     return fill_ids(events).select(
-        "job_id", F.col("event_date").alias("dates"), F.col("event_hour").alias("hours"),
+        *by, "job_id", F.col("event_date").alias("dates"), F.col("event_hour").alias("hours"),
         "publisher_id", "campaign_id", "group_id", "custom_track", "bid")
 
 
-def hourly_funnel(events: DataFrame) -> DataFrame:
-    """All funnel metrics per fact key, from tracked events with event time."""
+def hourly_funnel(events: DataFrame, by=()) -> DataFrame:
+    """All funnel metrics per fact key, from tracked events with event time.
+
+    ``by`` names extra grouping columns placed before the fact key.
+    """
     ct = F.col("custom_track")
 
     def count_of(action: str):
         return F.sum(F.when(ct == action, F.lit(1).cast("bigint")))
 
     spend = F.sum(F.when(ct == "click", F.coalesce(F.col("bid"), F.lit(0)).cast("bigint")))
-    out = keyed(events).groupBy(*FACT_KEYS).agg(
+    out = keyed(events, by).groupBy(*by, *FACT_KEYS).agg(
         count_of("unqualified").alias("disqualified_application"),
         count_of("qualified").alias("qualified_application"),
         count_of("conversion").alias("conversion"),
         count_of("click").alias("clicks"),
         spend.cast("double").alias("spend_hour"),
     )
-    return out.withColumn("bid_set", F.col("spend_hour") / F.col("clicks")).select(*FUNNEL_COLUMNS)
+    return out.withColumn("bid_set", F.col("spend_hour") / F.col("clicks")) \
+        .select(*by, *FUNNEL_COLUMNS)
 
 
 def click_metrics(events: DataFrame) -> DataFrame:
