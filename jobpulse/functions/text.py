@@ -13,13 +13,18 @@ TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 INT_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 
+def strip_ws(c: Column | str) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+
+
 def int_from_text(c: Column | str, type_name: str = "bigint") -> Column:
     """The trimmed text as an integer: '12.0' gives 12; 'None', 'nan', '' give null.
 
     Anything that is not an integer (or an integer with a zero fraction), or
     that overflows the target type, gives null.
     """
-    t = F.trim(col_of(c))
+    t = strip_ws(c)
     whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
     return F.when(t.rlike(INT_TEXT_PATTERN), whole.try_cast(type_name))
 
@@ -40,7 +45,7 @@ def ts_to_time(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """Null or empty after trimming."""
     c = col_of(c)
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | (strip_ws(c) == F.lit(""))
 
 
 def url_host(c: Column | str) -> Column:
