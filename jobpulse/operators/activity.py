@@ -124,9 +124,9 @@ def heavy_hitter_jobs(log: DataFrame, min_share: float = 0.01, error: float = 0.
     clicks = tracked_events(log, actions=("click",)).select(_zero("job_id").alias("job_id"))
     parts = clicks.mapInPandas(_summaries(k), "job_id long, count long")
     merged = parts.groupBy("job_id").agg(F.sum("count").alias("clicks_est"))
-    # Both branches read the same shuffle; the total is one row, broadcast to all.
-    total = merged.where(F.col("job_id").isNull()).select(F.col("clicks_est").alias("total"))
-    est = merged.where(F.col("job_id").isNotNull()).join(F.broadcast(total), how="cross")
+    # The total is a scalar subquery over the same shuffle, which Spark reuses.
+    total = merged.where(F.col("job_id").isNull()).agg(F.max("clicks_est")).scalar()
+    est = merged.where(F.col("job_id").isNotNull()).withColumn("total", total)
     share = F.col("clicks_est") / F.col("total")
     return est.where(share >= F.lit(min_share - error)).select(
         "job_id", "clicks_est", share.alias("share_est"))

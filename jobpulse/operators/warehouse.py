@@ -41,9 +41,8 @@ def cutoff_text(warehouse: DataFrame) -> str:
 
 def freshness(log: DataFrame, warehouse: DataFrame) -> DataFrame:
     """One row: newest log ts (text max), the cutoff, and whether the log is newer."""
-    newest = log.agg(F.max("ts").alias("latest_event_ts"))
-    cut = load_cutoff(warehouse).select("cutoff")
-    both = newest.crossJoin(cut)
+    cut = load_cutoff(warehouse).select("cutoff").scalar()
+    both = log.agg(F.max("ts").alias("latest_event_ts")).withColumn("cutoff", cut)
     return both.select(
         "latest_event_ts", "cutoff",
         F.coalesce(F.col("latest_event_ts") > F.col("cutoff"), F.lit(False)).alias("has_new_data"))
