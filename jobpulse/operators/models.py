@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from jobpulse.operators.tracking import tracked_events
 from jobpulse.operators.warehouse import warehouse_rows
 
-ZERO = F.lit(0).cast("bigint")
+
+def zero():
+    """A bigint 0 (built per use: columns need an active session)."""
+    return F.lit(0).cast("bigint")
 
 
 def _hourly_clicks(log: DataFrame) -> DataFrame:
     clicks = tracked_events(log, actions=("click",))
-    return clicks.groupBy(F.coalesce("publisher_id", ZERO).alias("publisher_id"),
+    return clicks.groupBy(F.coalesce("publisher_id", zero()).alias("publisher_id"),
                           "event_date", "event_hour").agg(F.count(F.lit(1)).alias("clicks"))
 
 
@@ -33,8 +36,8 @@ def click_anomaly_flags(log: DataFrame, days: int = 7, sigmas: float = 3.0) -> D
     c = _hourly_clicks(log)
     w = (Window.partitionBy("publisher_id", "event_hour").orderBy(F.unix_date("event_date"))
          .rangeBetween(-days, -1))
-    s = F.coalesce(F.sum("clicks").over(w), ZERO).cast("double")
-    s2 = F.coalesce(F.sum(F.col("clicks") * F.col("clicks")).over(w), ZERO).cast("double")
+    s = F.coalesce(F.sum("clicks").over(w), zero()).cast("double")
+    s2 = F.coalesce(F.sum(F.col("clicks") * F.col("clicks")).over(w), zero()).cast("double")
     out = c.withColumns({"_s": s, "_s2": s2})
     mean = F.col("_s") / days
     var = F.col("_s2") / days - mean * mean
@@ -61,7 +64,7 @@ def click_forecast(log: DataFrame, days: int = 7) -> DataFrame:
     return out.select(
         "publisher_id", F.date_add("_last", 1).alias("forecast_date"),
         F.col("event_hour").alias("hour"),
-        (F.coalesce("_sum", ZERO) / F.lit(float(days))).alias("predicted_clicks"),
+        (F.coalesce("_sum", zero()) / F.lit(float(days))).alias("predicted_clicks"),
         F.lit(days).alias("history_days"))
 
 
@@ -70,7 +73,7 @@ def _prior(daily: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     agg = daily.groupBy(*keys, "event_date").agg(F.max(F.col("converted").cast("int")).alias("_c"))
     w = Window.partitionBy(*keys).orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
     return agg.select(*keys, "event_date",
-                      F.coalesce(F.sum("_c").over(w), ZERO).alias(f"{prefix}_conv_days"),
+                      F.coalesce(F.sum("_c").over(w), zero()).alias(f"{prefix}_conv_days"),
                       F.count("_c").over(w).alias(f"{prefix}_days"))
 
 
@@ -80,12 +83,12 @@ def propensity_features(log: DataFrame) -> DataFrame:
     Features use that day's clicks and click spend and earlier days' outcomes
     of the pair, the job and the publisher; never that day's other actions.
     """
-    ev = tracked_events(log).withColumns({"job_id": F.coalesce("job_id", ZERO),
-                                          "publisher_id": F.coalesce("publisher_id", ZERO)})
+    ev = tracked_events(log).withColumns({"job_id": F.coalesce("job_id", zero()),
+                                          "publisher_id": F.coalesce("publisher_id", zero())})
     click = F.col("custom_track") == "click"
     daily = ev.groupBy("job_id", "publisher_id", "event_date").agg(
         F.count(F.when(click, 1)).alias("clicks"),
-        F.coalesce(F.sum(F.when(click, F.coalesce("bid", F.lit(0)))), ZERO).alias("spend"),
+        F.coalesce(F.sum(F.when(click, F.coalesce("bid", F.lit(0)))), zero()).alias("spend"),
         F.max(F.col("custom_track") == "conversion").alias("converted"))
     pair = _prior(daily, ["job_id", "publisher_id"], "pair")
     job = _prior(daily, ["job_id"], "job")
@@ -139,12 +142,12 @@ def publisher_profiles(warehouse: DataFrame, log: DataFrame) -> DataFrame:
     """Per publisher: funnel rates from the warehouse and traffic mix from the log."""
     wh = warehouse_rows(warehouse).where(F.col("publisher_id").isNotNull())
     funnel = wh.groupBy("publisher_id").agg(
-        F.coalesce(F.sum("clicks"), ZERO).alias("clicks"),
-        F.coalesce(F.sum("conversion"), ZERO).alias("conversions"),
-        F.coalesce(F.sum("qualified_application"), ZERO).alias("qualified"),
-        F.coalesce(F.sum("disqualified_application"), ZERO).alias("unqualified"),
+        F.coalesce(F.sum("clicks"), zero()).alias("clicks"),
+        F.coalesce(F.sum("conversion"), zero()).alias("conversions"),
+        F.coalesce(F.sum("qualified_application"), zero()).alias("qualified"),
+        F.coalesce(F.sum("disqualified_application"), zero()).alias("unqualified"),
         F.coalesce(F.sum("spend_hour"), F.lit(0.0)).alias("spend"))
-    ev = tracked_events(log).withColumn("publisher_id", F.coalesce("publisher_id", ZERO))
+    ev = tracked_events(log).withColumn("publisher_id", F.coalesce("publisher_id", zero()))
     mix = ev.groupBy("publisher_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.avg((F.col("event_hour") < 6).cast("double")).alias("night_share"),

@@ -118,9 +118,11 @@ def publisher_click_share(wh: DataFrame) -> DataFrame:
 def publisher_spend_day_over_day(wh: DataFrame) -> DataFrame:
     """Spend per publisher and date against the previous calendar day's spend."""
     daily = warehouse_rows(wh).groupBy("publisher_id", "dates").agg(*_metrics("spend"))
-    prev = daily.select("publisher_id", F.date_add("dates", 1).alias("dates"),
+    prev = daily.select(F.col("publisher_id").alias("_p"), F.date_add("dates", 1).alias("_d"),
                         F.col("spend").alias("prev_spend"))
-    out = daily.join(prev, ["publisher_id", "dates"], "left")
+    # Unknown (null) publishers form a group of their own, so match them null-safely.
+    cond = daily["publisher_id"].eqNullSafe(prev["_p"]) & (daily["dates"] == prev["_d"])
+    out = daily.join(prev, cond, "left")
     return out.select("publisher_id", "dates", "spend", "prev_spend",
                       (F.col("spend") - F.col("prev_spend")).alias("change"))
 
@@ -136,7 +138,8 @@ def campaign_running_spend(wh: DataFrame) -> DataFrame:
     """Spend per campaign hour and the campaign's cumulative spend through it."""
     hourly = warehouse_rows(wh).groupBy("campaign_id", "dates", "hours").agg(
         total("spend_hour", "double").alias("hour_spend"))
-    w = (Window.partitionBy("campaign_id").orderBy("dates", "hours")
+    # A row without an hour sorts after the day's hours.
+    w = (Window.partitionBy("campaign_id").orderBy("dates", F.col("hours").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return hourly.withColumn("running_spend", F.sum("hour_spend").over(w))
 

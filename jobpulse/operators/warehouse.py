@@ -187,4 +187,43 @@ def daily_schedule(last_load: dt.datetime | None, until_text: str | None) -> lis
 
 
 __all__ = ["load_cutoff", "cutoff_text", "freshness", "warehouse_rows", "incremental", "restate",
-           "catchup", "catchup_plan", "compact", "newest_ts_text", "daily_schedule", "TS_FORMAT"]
+           "catchup", "catchup_plan", "compact", "newest_ts_text", "daily_schedule", "reconcile",
+           "TS_FORMAT"]
+
+
+def reconcile(warehouse: DataFrame, log: DataFrame) -> DataFrame:
+    """Warehouse hours whose totals differ from a recomputation from the log.
+
+    Both sides are aggregated to one row per (date, hour) before the full
+    outer join, so the join sees at most 24 rows per day from each side.
+    """
+    def total(c, t="bigint"):
+        return F.coalesce(F.sum(c).cast(t), F.lit(0).cast(t))
+
+    wh = warehouse_rows(warehouse).groupBy("dates", "hours").agg(
+        total("clicks").alias("wh_clicks"), total("conversion").alias("wh_conversion"),
+        total("qualified_application").alias("wh_qualified"),
+        total("disqualified_application").alias("wh_disqualified"),
+        total("spend_hour", "double").alias("wh_spend"))
+    ev = tracked_events(log, extra_filter=F.col("ts").isNotNull())
+    ct = F.col("custom_track")
+    lg = ev.groupBy(F.col("event_date").alias("dates"), F.col("event_hour").alias("hours")).agg(
+        F.count(F.when(ct == "click", 1)).alias("log_clicks"),
+        F.count(F.when(ct == "conversion", 1)).alias("log_conversion"),
+        F.count(F.when(ct == "qualified", 1)).alias("log_qualified"),
+        F.count(F.when(ct == "unqualified", 1)).alias("log_disqualified"),
+        F.coalesce(F.sum(F.when(ct == "click", F.coalesce("bid", F.lit(0)))), F.lit(0))
+        .cast("double").alias("log_spend"))
+    both = wh.join(lg, ["dates", "hours"], "full")
+    pairs = [("wh_clicks", "log_clicks"), ("wh_conversion", "log_conversion"),
+             ("wh_qualified", "log_qualified"), ("wh_disqualified", "log_disqualified"),
+             ("wh_spend", "log_spend")]
+    filled = both.na.fill(0, [c for p in pairs for c in p])
+    differs = None
+    for a, b in pairs:
+        d = F.col(a) != F.col(b)
+        differs = d if differs is None else differs | d
+    return filled.where(differs).select("dates", "hours", "wh_clicks", "log_clicks", "wh_conversion",
+                                        "log_conversion", "wh_qualified", "log_qualified",
+                                        "wh_disqualified", "log_disqualified", "wh_spend",
+                                        "log_spend")

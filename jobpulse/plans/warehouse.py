@@ -99,6 +99,13 @@ def facts_compacted(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh_ops.compact(Tables(spark, base_dir).warehouse())
 
 
+def reconcile_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse hours whose totals disagree with the log."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    return wh_ops.reconcile(t.warehouse(), t.log())
+
+
 # ---- writers: apply loads to a warehouse folder ------------------------------------------
 
 def append_load(spark: SparkSession, warehouse_path: str, log: DataFrame, jobs: DataFrame,
