@@ -57,7 +57,11 @@ def enrich(funnel: DataFrame, jobs: DataFrame, keep_idle_jobs: bool = True) -> D
     lookup = broadcast_if_small(companies(jobs))
     facts = funnel.join(lookup, "job_id", "left")
     if keep_idle_jobs:
-        active = funnel.select("job_id").distinct()
+        # Aggregating every funnel column keeps this branch's plan below the
+        # funnel's shuffle identical to the main branch, so Spark reuses that
+        # shuffle instead of scanning and aggregating the log a second time.
+        active = funnel.groupBy("job_id").agg(F.max(F.xxhash64(*funnel.columns)).alias("_any")) \
+            .where(F.col("_any").isNotNull()).select("job_id")
         idle = companies(jobs).join(active, "job_id", "left_anti")
         facts = facts.unionByName(idle, allowMissingColumns=True)
     return facts

@@ -78,10 +78,11 @@ def action_counts(events: DataFrame, action: str) -> DataFrame:
 def merge_metrics(clicks: DataFrame, conversions: DataFrame, qualified: DataFrame,
                   unqualified: DataFrame) -> DataFrame:
     """Merge per-action aggregates on the fact key with full outer joins."""
+    clicks = clicks.drop("bid_set") if "bid_set" in clicks.columns else clicks
     merged = (clicks.join(conversions, FACT_KEYS, "full")
               .join(qualified, FACT_KEYS, "full")
               .join(unqualified, FACT_KEYS, "full"))
-    return merged.select(*FUNNEL_COLUMNS)
+    return merged.withColumn("bid_set", F.col("spend_hour") / F.col("clicks")).select(*FUNNEL_COLUMNS)
 
 
 def action_views_sql(spark, events: DataFrame) -> DataFrame:
