@@ -33,7 +33,8 @@ def test_flagship_plan_scans_log_once_without_python(spark):
     from jobpulse.plans.core import hourly_facts
     df = hourly_facts(spark, data_dir("sf0.001"))
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The adaptive plan prints its final plan first, then the initial one.
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     scans = [ln for ln in plan.splitlines() if "FileScan" in ln and "log_tracking" in ln]
     assert len(scans) == 1 and "ReusedExchange" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
