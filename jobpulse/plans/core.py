@@ -102,3 +102,32 @@ def hourly_facts_float32(spark: SparkSession, base_dir: str,
     t = Tables(spark, base_dir)
     return facts_ops.build_hourly_facts(t.log(), t.jobs(), load_time, cutoff,
                                         precision=FLOAT32).facts
+
+
+def merge_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The funnel built the long way: four per-action aggregates merged by full joins.
+
+    Kept to cross-check the one-pass funnel; it scans and shuffles four times.
+    """
+    ev = _events(spark, base_dir)
+    return funnel_ops.merge_metrics(funnel_ops.click_metrics(ev),
+                                    funnel_ops.action_counts(ev, "conversion"),
+                                    funnel_ops.action_counts(ev, "qualified"),
+                                    funnel_ops.action_counts(ev, "unqualified"))
+
+
+def action_views_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The funnel expressed in Spark SQL over a temporary view of tracked events."""
+    return funnel_ops.action_views_sql(spark, _events(spark, base_dir))
+
+
+def company_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funnel rows with each job's company, plus one row per job without events."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    return facts_ops.enrich(funnel_ops.hourly_funnel(tracked_events(t.log())), t.jobs())
+
+
+def latest_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest stored ts text of the log, any action (null when none)."""
+    return Tables(spark, base_dir).log().agg(F.max("ts").alias("latest_event_ts"))
