@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators.tracking import tracked_events
 from jobpulse.operators.warehouse import warehouse_rows
+from jobpulse.session import scratch_root
 
 
 def zero():
@@ -114,7 +115,10 @@ def conversion_propensity(log: DataFrame, holdout_days: int = 3) -> DataFrame:
     A logistic regression is trained on the days before the last
     ``holdout_days`` dates and scores every pair-day of those dates.
     """
-    feats = propensity_features(log)
+    # Training iterates over the features; a checkpoint computes them once and
+    # cuts the lineage back to the raw log.
+    scratch_root(log.sparkSession)
+    feats = propensity_features(log).checkpoint()
     dates = [r[0] for r in feats.select("event_date").distinct()
              .orderBy(F.col("event_date").desc()).limit(holdout_days).collect()]
     if not dates:
@@ -180,7 +184,8 @@ def publisher_clustering(warehouse: DataFrame, log: DataFrame, k: int = 4,
     standard-deviation units; ``outlier`` marks distances beyond the mean plus
     two standard deviations of all publishers' distances.
     """
-    prof = publisher_profiles(warehouse, log)
+    scratch_root(log.sparkSession)
+    prof = publisher_profiles(warehouse, log).checkpoint()
     vec = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                             withStd=True).fit(vec).transform(vec)

@@ -70,3 +70,33 @@ def test_approx_users_and_quantiles_within_bounds(spark):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_arrival_delay_quantiles_within_rank_bounds(spark):
+    from jobpulse.operators import arrivals
+    msgs = Tables(spark, data_dir("sf0.01")).messages()
+    delays = {}
+    for r in arrivals.with_delay(msgs).select("arrival_date", "delay").collect():
+        delays.setdefault(r.arrival_date, []).append(r.delay)
+    for r in arrivals.delay_quantiles(msgs).collect():
+        vals = sorted(delays[r.arrival_date])
+        n = len(vals)
+        assert r.records == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo = sum(1 for x in vals if x < v)
+            hi = sum(1 for x in vals if x <= v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_publisher_day_sketches_merge_across_days(spark):
+    log = Tables(spark, data_dir("sf0.01")).log()
+    ev = activity.user_events(log)
+    exact = {(r[0], r[1]): r[2] for r in ev.groupBy("publisher_id", "event_date").agg(F.count_distinct("uid")).collect()}
+    for r in activity.approx_users_publisher_day(log).collect():
+        e = exact[(r.publisher_id, r.event_date)]
+        assert (r.users == e) if e < 100 else abs(r.users - e) <= 0.05 * e
+    merged = activity.merge_user_sketches(activity.user_sketches_publisher_day(log), ["publisher_id"])
+    month = {r[0]: r[1] for r in ev.groupBy("publisher_id").agg(F.count_distinct("uid")).collect()}
+    for r in merged.select("publisher_id", F.hll_sketch_estimate("users_sketch").alias("u")).collect():
+        e = month[r.publisher_id]
+        assert abs(r.u - e) <= 0.05 * e
