@@ -3,8 +3,8 @@
 -- log rows with cutoff_i <= ts < slot_i, where cutoff_1 comes from the warehouse
 -- and cutoff_i is the larger of it and slot_(i-1).
 WITH c AS (
-  SELECT strftime(max(latest_update_time)::TIMESTAMP, '%Y-%m-%d %H:%M:%S') AS cutoff,
-         date_trunc('second', max(latest_update_time)::TIMESTAMP) + INTERVAL 1 DAY AS first_slot
+  SELECT strftime(timezone('UTC', max(latest_update_time)), '%Y-%m-%d %H:%M:%S') AS cutoff,
+         date_trunc('second', timezone('UTC', max(latest_update_time))) + INTERVAL 1 DAY AS first_slot
   FROM hourly_facts
 ), newest AS (
   SELECT strptime(max(ts), '%Y-%m-%d %H:%M:%S') AS until FROM log_tracking
@@ -44,7 +44,7 @@ WITH c AS (
          CAST(sum(CASE WHEN custom_track = 'click' THEN coalesce(bid, 0) END) AS DOUBLE) AS spend_hour
   FROM k GROUP BY ALL
 )
-SELECT job_id, dates, hours, publisher_id, company_id, campaign_id, group_id, disqualified_application, qualified_application, conversion, clicks, bid_set, spend_hour, latest_update_time::TIMESTAMP AS latest_update_time, sources, impressions FROM hourly_facts
+SELECT job_id, dates, hours, publisher_id, company_id, campaign_id, group_id, disqualified_application, qualified_application, conversion, clicks, bid_set, spend_hour, timezone('UTC', latest_update_time) AS latest_update_time, sources, impressions FROM hourly_facts
 UNION ALL
 SELECT f.job_id, f.dates, f.hours, f.publisher_id, j.company_id, f.campaign_id, f.group_id,
        f.disqualified_application, f.qualified_application, f.conversion, f.clicks,

@@ -7,7 +7,7 @@ WITH wh AS (SELECT DISTINCT * FROM hourly_facts WHERE dates IS NOT NULL), g AS (
          CAST(sum(conversion) AS BIGINT) AS conversion,
          CAST(sum(clicks) AS BIGINT) AS clicks,
          sum(spend_hour) AS spend_hour,
-         max(latest_update_time)::TIMESTAMP AS latest_update_time,
+         timezone('UTC', max(latest_update_time)) AS latest_update_time,
          max(sources) AS sources,
          count(DISTINCT latest_update_time) AS loads
   FROM wh GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id

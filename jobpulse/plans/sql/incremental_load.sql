@@ -1,8 +1,8 @@
 -- The warehouse after one scheduled load: every row kept, plus the facts of log
 -- rows with ts >= the cutoff, stamped with the next daily slot after the last load.
 WITH c AS (
-  SELECT coalesce(strftime(max(latest_update_time)::TIMESTAMP, '%Y-%m-%d %H:%M:%S'), '1998-01-01 23:59:59') AS cutoff,
-         coalesce(date_trunc('second', max(latest_update_time)::TIMESTAMP) + INTERVAL 1 DAY,
+  SELECT coalesce(strftime(timezone('UTC', max(latest_update_time)), '%Y-%m-%d %H:%M:%S'), '1998-01-01 23:59:59') AS cutoff,
+         coalesce(date_trunc('second', timezone('UTC', max(latest_update_time))) + INTERVAL 1 DAY,
                   TIMESTAMP '1998-01-02 00:00:00') AS load_time
   FROM hourly_facts
 ), rows AS (
@@ -28,7 +28,7 @@ WITH c AS (
          CAST(sum(CASE WHEN custom_track = 'click' THEN coalesce(bid, 0) END) AS DOUBLE) AS spend_hour
   FROM k GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id
 )
-SELECT job_id, dates, hours, publisher_id, company_id, campaign_id, group_id, disqualified_application, qualified_application, conversion, clicks, bid_set, spend_hour, latest_update_time::TIMESTAMP AS latest_update_time, sources, impressions FROM hourly_facts
+SELECT job_id, dates, hours, publisher_id, company_id, campaign_id, group_id, disqualified_application, qualified_application, conversion, clicks, bid_set, spend_hour, timezone('UTC', latest_update_time) AS latest_update_time, sources, impressions FROM hourly_facts
 UNION ALL
 SELECT f.job_id, f.dates, f.hours, f.publisher_id, j.company_id, f.campaign_id, f.group_id,
        f.disqualified_application, f.qualified_application, f.conversion, f.clicks,

@@ -1,6 +1,6 @@
 -- Undecodable records per partition and reason, with their offset range.
 WITH m AS (
-  SELECT topic, "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp", value, try(decode(value)) AS txt
+  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value, try(decode(value)) AS txt
   FROM tracking_messages
 ), j AS (
   SELECT *, CASE WHEN coalesce(try(json_valid(txt)), false) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM m

@@ -14,7 +14,8 @@ TABLES = ["log_tracking", "tracking_messages", "job", "master_publisher", "hourl
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session zone: the reference SQL must not depend on it.
+    con.execute("SET TimeZone = 'America/Sao_Paulo'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
