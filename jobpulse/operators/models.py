@@ -53,20 +53,22 @@ def click_forecast(log: DataFrame, days: int = 7) -> DataFrame:
     """Next day's clicks per publisher and hour: the mean of that hour over the
     last ``days`` days of the log (days without clicks count as 0).
 
-    Every publisher with clicks in those days gets all 24 hours.
+    Every publisher with clicks in those days gets all 24 hours.  A publisher's
+    hour totals (at most 24) are gathered into one map, so the 24-hour grid is
+    generated without a join.
     """
     c = _hourly_clicks(log)
     last = c.agg(F.max("event_date")).scalar()
-    recent = c.withColumn("_last", last).where(F.col("event_date") > F.date_sub("_last", days))
+    recent = c.where(F.col("event_date") > F.date_sub(last, days))
     per_hour = recent.groupBy("publisher_id", "event_hour").agg(F.sum("clicks").alias("_sum"))
-    pubs = recent.select("publisher_id", "_last").distinct() \
-        .withColumn("event_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    out = pubs.join(per_hour, ["publisher_id", "event_hour"], "left")
-    return out.select(
-        "publisher_id", F.date_add("_last", 1).alias("forecast_date"),
-        F.col("event_hour").alias("hour"),
-        (F.coalesce("_sum", zero()) / F.lit(float(days))).alias("predicted_clicks"),
-        F.lit(days).alias("history_days"))
+    per_pub = per_hour.groupBy("publisher_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("event_hour", "_sum"))).alias("_by_hour"))
+    grid = per_pub.select("publisher_id", "_by_hour",
+                          F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    total = F.coalesce(F.element_at("_by_hour", F.col("hour")), zero())
+    return grid.select(
+        "publisher_id", F.date_add(last, 1).alias("forecast_date"), "hour",
+        (total / F.lit(float(days))).alias("predicted_clicks"), F.lit(days).alias("history_days"))
 
 
 def _prior(daily: DataFrame, keys: list[str], prefix: str) -> DataFrame:
