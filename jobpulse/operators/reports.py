@@ -116,13 +116,16 @@ def publisher_click_share(wh: DataFrame) -> DataFrame:
 
 
 def publisher_spend_day_over_day(wh: DataFrame) -> DataFrame:
-    """Spend per publisher and date against the previous calendar day's spend."""
+    """Spend per publisher and date against the previous calendar day's spend.
+
+    The previous row of a publisher (in date order) is the previous calendar
+    day only when the dates are one day apart; a window over the publisher's
+    daily rows (bounded by the calendar) replaces a self-join.
+    """
     daily = warehouse_rows(wh).groupBy("publisher_id", "dates").agg(*_metrics("spend"))
-    prev = daily.select(F.col("publisher_id").alias("_p"), F.date_add("dates", 1).alias("_d"),
-                        F.col("spend").alias("prev_spend"))
-    # Unknown (null) publishers form a group of their own, so match them null-safely.
-    cond = daily["publisher_id"].eqNullSafe(prev["_p"]) & (daily["dates"] == prev["_d"])
-    out = daily.join(prev, cond, "left")
+    w = Window.partitionBy("publisher_id").orderBy("dates")
+    prev = F.when(F.lag("dates").over(w) == F.date_sub("dates", 1), F.lag("spend").over(w))
+    out = daily.withColumn("prev_spend", prev)
     return out.select("publisher_id", "dates", "spend", "prev_spend",
                       (F.col("spend") - F.col("prev_spend")).alias("change"))
 
