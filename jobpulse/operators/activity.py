@@ -175,7 +175,3 @@ def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
         F.count(F.when(F.col("custom_track").isin("qualified", "unqualified"), 1)).alias("applications"),
         F.count_distinct("job_id").alias("jobs"))
     return out.drop("_session")
-
-
-__all__ = ["approx_users_per_job", "approx_users_publisher_day", "user_sketches_publisher_day",
-           "merge_user_sketches", "hourly_clicks_quantiles", "heavy_hitter_jobs", "user_sessions"]

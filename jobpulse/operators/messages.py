@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 from jobpulse.functions.text import int_from_text
 from jobpulse.schemas import EVENT_FIELDS, ID_FIELDS
-
-__all__ = ["EVENT_FIELDS", "REJECT_REASONS", "decode", "valid_events", "latest_per_event",
-           "dedupe_events", "reject_summary", "partition_lag", "encode"]
-
 REJECT_REASONS = ["null_value", "bad_json", "missing_field", "bad_create_time"]
 _RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS])
 DECODED_COLUMNS = ["create_time", "bid", "campaign_id", "custom_track", "group_id", "job_id",

@@ -202,7 +202,3 @@ def publisher_clustering(warehouse: DataFrame, log: DataFrame, k: int = 4,
     limit = out.agg(F.avg("distance") + 2 * F.stddev_pop("distance")).scalar()
     return out.select("publisher_id", F.col("cluster").cast("int").alias("cluster"), "distance",
                       (F.col("distance") > limit).alias("outlier"), *PROFILE_FEATURES)
-
-
-__all__ = ["click_anomaly_flags", "click_forecast", "conversion_propensity", "log_loss",
-           "publisher_clustering"]

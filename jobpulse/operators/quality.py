@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobpulse.functions.event_time import floor_div, is_uuid_v1
 from jobpulse.functions.text import is_blank, is_exact_ts, strip_ws, ts_to_time, url_host
 from jobpulse.operators.joins import broadcast_if_small
-from jobpulse.operators.tracking import (TRACKED_ACTIONS, is_tracked, timed_rows, tracked_events,
+from jobpulse.operators.tracking import (is_tracked, timed_rows, tracked_events,
                                          with_event_time)
 from jobpulse.schemas import LOG_COLUMNS
 
@@ -171,5 +171,3 @@ def new_vs_returning_users(log: DataFrame) -> DataFrame:
         F.count(F.when(F.col("event_date") == F.col("_first"), 1)).alias("new_users"))
     return out.withColumn("returning", F.col("users") - F.col("new_users"))
 
-
-__all__ = ["TRACKED_ACTIONS", "VALIDATION_REASONS"]

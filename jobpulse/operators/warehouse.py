@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobpulse.functions.text import TS_FORMAT, format_ts, is_exact_ts
+from jobpulse.functions.text import format_ts, is_exact_ts
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators.funnel import hourly_funnel
 from jobpulse.operators.joins import broadcast_if_small
@@ -184,13 +184,6 @@ def daily_schedule(last_load: dt.datetime | None, until_text: str | None) -> lis
             break
         t += dt.timedelta(days=1)
     return out
-
-
-__all__ = ["load_cutoff", "cutoff_text", "freshness", "warehouse_rows", "incremental", "restate",
-           "catchup", "catchup_plan", "compact", "newest_ts_text", "daily_schedule", "reconcile",
-           "TS_FORMAT"]
-
-
 def reconcile(warehouse: DataFrame, log: DataFrame) -> DataFrame:
     """Warehouse hours whose totals differ from a recomputation from the log.
 
