@@ -184,6 +184,8 @@ def daily_schedule(last_load: dt.datetime | None, until_text: str | None) -> lis
             break
         t += dt.timedelta(days=1)
     return out
+
+
 def reconcile(warehouse: DataFrame, log: DataFrame) -> DataFrame:
     """Warehouse hours whose totals differ from a recomputation from the log.
 
