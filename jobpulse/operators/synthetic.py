@@ -10,13 +10,13 @@ jobs) keep one slot each, so they weigh more, like a list with repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jobpulse.functions.event_time import GREGORIAN_TO_UNIX_TICKS, uuid_v1_text
 from jobpulse.functions.text import TS_FORMAT, int_from_text
 from jobpulse.operators.joins import broadcast_if_small
+from jobpulse.session import scratch_root
 
 # Action weights of the generated traffic: clicks 70%, the others 10% each.
 ACTION_WEIGHTS = [("click", 70), ("conversion", 10), ("qualified", 10), ("unqualified", 10)]
@@ -32,15 +32,24 @@ def draw(seed: int, field: str, size: int | Column) -> Column:
 def numbered(spark: SparkSession, values: DataFrame) -> tuple[DataFrame, int]:
     """(slot, value) for a one-column pool, slots 0..size-1 in value order.
 
-    The pool is range-sorted and numbered with a distributed zipWithIndex, so
-    numbering never gathers the pool in one task.
+    The pool is range-sorted and checkpointed, which fixes its partitions and
+    their order; each row's slot is its partition's offset (a running total
+    over one count per partition) plus its position in the partition.  The
+    numbering never gathers the pool in one task and runs in the JVM.
     """
-    ordered = values.toDF("value").orderBy("value")
-    schema = T.StructType([T.StructField("slot", T.LongType()),
-                           T.StructField("value", values.schema.fields[0].dataType)])
-    rdd = ordered.rdd.zipWithIndex().map(lambda r: (r[1], r[0][0]))
-    pool = spark.createDataFrame(rdd, schema)
-    return pool, pool.count()
+    scratch_root(spark)
+    ordered = values.toDF("value").orderBy("value").checkpoint()
+    rows = ordered.select("value", F.spark_partition_id().alias("_pid"),
+                          F.monotonically_increasing_id().alias("_rid"))
+    counts = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the pool, so this window is small.
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    first_id = F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    pool = rows.join(F.broadcast(offsets), "_pid").select(
+        (F.col("_off") + F.col("_rid") - first_id).alias("slot"), "value")
+    size = sum(r["_n"] for r in counts.collect())
+    return pool, size
 
 
 def pools(jobs: DataFrame, publishers: DataFrame) -> dict[str, DataFrame]:
