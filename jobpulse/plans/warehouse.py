@@ -60,6 +60,16 @@ def incremental_load(spark: SparkSession, base_dir: str, load_time: str | None =
     return wh_ops.incremental(wh, t.log(), t.jobs(), load_time)
 
 
+def warehouse_append(spark: SparkSession, base_dir: str, load_time: str | None = None) -> DataFrame:
+    """Only the rows one scheduled load appends, typed as the warehouse stores them."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    wh = t.warehouse()
+    load_time = load_time or next_load_time(wh)
+    new = facts_ops.build_hourly_facts(t.log(), t.jobs(), load_time, wh_ops.cutoff_text(wh)).facts
+    return facts_ops.to_warehouse_types(new)
+
+
 def restate_facts(spark: SparkSession, base_dir: str, first_date: str | None = None,
                   load_time: str | None = None) -> DataFrame:
     """The warehouse with whole days recomputed from ``first_date`` on.
