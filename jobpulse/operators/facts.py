@@ -78,10 +78,14 @@ def stamp(facts: DataFrame, load_time: str | Column, source_tag: str = SOURCE_TA
 def build_hourly_facts(log: DataFrame, jobs: DataFrame, load_time: str | Column,
                        cutoff: str | None = DEFAULT_CUTOFF, precision: str = EXACT,
                        keep_idle_jobs: bool = True, before: str | None = None,
-                       source_tag: str = SOURCE_TAG) -> FactsBuild:
-    """Facts of one load over the log rows in the load window."""
+                       source_tag: str = SOURCE_TAG, log_is_distinct: bool = False) -> FactsBuild:
+    """Facts of one load over the log rows in the load window.
+
+    ``log_is_distinct`` tells that the log holds no repeated rows (a compacted
+    lake), so the de-duplication shuffle is skipped.
+    """
     window = load_window(cutoff, before)
-    events = tracked_events(log, precision=precision, extra_filter=window)
+    events = tracked_events(log, precision=precision, extra_filter=window, distinct=log_is_distinct)
     facts = stamp(enrich(hourly_funnel(events), jobs, keep_idle_jobs), load_time, source_tag)
     rejects = log.where(window & is_tracked() & ~has_event_time()) \
         .withColumn("reason", F.lit("bad_create_time"))

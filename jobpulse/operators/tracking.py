@@ -58,16 +58,20 @@ def fill_ids(df: DataFrame, cols=tuple(ID_FIELDS)) -> DataFrame:
 
 
 def tracked_events(log: DataFrame, actions=TRACKED_ACTIONS, precision: str = EXACT,
-                   extra_filter: Column | None = None) -> DataFrame:
+                   extra_filter: Column | None = None, distinct: bool = False) -> DataFrame:
     """Distinct log rows with one of ``actions`` and a decodable event time.
 
     Only rows with an event time and a wanted action enter the de-duplication,
-    which compares all log columns.
+    which compares all log columns.  ``distinct=True`` declares the input
+    already free of repeated rows (a compacted lake) and skips that shuffle.
     """
     cond = has_event_time() & is_tracked(actions=actions)
     if extra_filter is not None:
         cond = cond & extra_filter
-    return with_event_time(distinct_rows(log.where(cond)), precision)
+    rows = log.where(cond)
+    if not distinct:
+        rows = distinct_rows(rows)
+    return with_event_time(rows, precision)
 
 
 def timed_rows(log: DataFrame, extra_filter: Column | None = None,

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import lake as ops
 from jobpulse.operators import synthetic
+from jobpulse.plans.core import DEFAULT_LOAD_TIME
 from jobpulse.session import new_scratch_dir, use_utc
 from jobpulse.sources.tables import Tables
 
@@ -28,6 +31,30 @@ def lake_compaction(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return spark.read.parquet(lake)
 
 
+def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The compacted log: distinct rows with an event time, partitioned by event_date."""
+    return spark.read.parquet(lake_dir)
+
+
+def facts_from_lake(spark: SparkSession, lake_dir: str, base_dir: str,
+                    cutoff: str = facts_ops.DEFAULT_CUTOFF, load_time: str = DEFAULT_LOAD_TIME,
+                    since_date: str | None = None) -> DataFrame:
+    """Fact rows of one load read from the compacted lake instead of the raw log.
+
+    The lake holds each row once, so no de-duplication shuffle runs, and
+    ``since_date`` (when the caller knows no older event can pass the cutoff)
+    prunes whole date partitions at the scan.  Without it the rows are those
+    ``core.hourly_facts`` returns for the same cutoff and load time.
+    """
+    use_utc(spark)
+    lake_log = read_lake(spark, lake_dir)
+    if since_date is not None:
+        lake_log = lake_log.where(F.col("event_date") >= F.lit(since_date).cast("date"))
+    jobs = Tables(spark, base_dir).jobs()
+    return facts_ops.build_hourly_facts(lake_log.drop("event_date"), jobs, load_time, cutoff,
+                                        log_is_distinct=True).facts
+
+
 def synthetic_events(spark: SparkSession, base_dir: str, n: int | None = None,
                      seed: int = DEFAULT_SEED, start: str = DEFAULT_START) -> DataFrame:
     """Stand-in events drawn from the job and publisher dimensions.

@@ -45,3 +45,18 @@ def test_compaction_writes_partitions_and_rejects(spark, scratch):
     assert rows_of(written.collect()) == rows_of(lake.compacted(log).select(*written.columns).collect())
     assert any(d.startswith("event_date=") for d in os.listdir(lake_path))
     assert spark.read.parquet(rej_path).count() == lake.rejects(log).count() > 0
+
+
+def test_facts_from_compacted_lake_equal_facts_from_raw_log(spark, scratch):
+    from jobpulse.plans import core
+    from jobpulse.plans import lake as lake_jobs
+    base = data_dir("odd")
+    lake_path = os.path.join(scratch, "lake")
+    lake.write_compacted(Tables(spark, base).log(), lake_path, os.path.join(scratch, "rejects"))
+    from_lake = lake_jobs.facts_from_lake(spark, lake_path, base)
+    assert rows_of(from_lake.collect()) == rows_of(core.hourly_facts(spark, base).collect())
+    plan = from_lake._jdf.queryExecution().executedPlan().toString()
+    # No aggregate groups by whole log rows: the de-duplication was skipped.
+    assert not [ln for ln in plan.splitlines() if "HashAggregate" in ln and "utm_term" in ln]
+    raw = core.hourly_facts(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert [ln for ln in raw.splitlines() if "HashAggregate" in ln and "utm_term" in ln]
