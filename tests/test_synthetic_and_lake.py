@@ -55,8 +55,18 @@ def test_facts_from_compacted_lake_equal_facts_from_raw_log(spark, scratch):
     lake.write_compacted(Tables(spark, base).log(), lake_path, os.path.join(scratch, "rejects"))
     from_lake = lake_jobs.facts_from_lake(spark, lake_path, base)
     assert rows_of(from_lake.collect()) == rows_of(core.hourly_facts(spark, base).collect())
-    plan = from_lake._jdf.queryExecution().executedPlan().toString()
     # No aggregate groups by whole log rows: the de-duplication was skipped.
-    assert not [ln for ln in plan.splitlines() if "HashAggregate" in ln and "utm_term" in ln]
-    raw = core.hourly_facts(spark, base)._jdf.queryExecution().executedPlan().toString()
-    assert [ln for ln in raw.splitlines() if "HashAggregate" in ln and "utm_term" in ln]
+    assert not _row_wide_aggregates(from_lake)
+    assert _row_wide_aggregates(core.hourly_facts(spark, base))
+
+
+def _row_wide_aggregates(df):
+    """Aggregates grouping by 20 or more columns (whole log rows) in a plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    wide = []
+    for ln in plan.splitlines():
+        if "HashAggregate(keys=[" in ln:
+            keys = ln.split("keys=[", 1)[1].split("], functions", 1)[0]
+            if keys.count(",") >= 19 or "more fields" in keys:
+                wide.append(ln)
+    return wide
