@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import warehouse as wh_ops
 from jobpulse.session import use_utc
-from jobpulse.sources.tables import Tables
+from jobpulse.sources.sinks import append_jdbc
+from jobpulse.sources.tables import Tables, read_jdbc
 
 # How many days before the last load a restatement starts when no date is given.
 RESTATE_LOOKBACK_DAYS = 2
@@ -134,6 +135,29 @@ def append_load(spark: SparkSession, warehouse_path: str, log: DataFrame, jobs:
     return cutoff
 
 
+def jdbc_cutoff(spark: SparkSession, url: str, table: str, **options) -> str:
+    """The cutoff of a JDBC warehouse table, with the maximum computed by the database.
+
+    Spark creates quoted lower-case column names, so the pushed query quotes them.
+    """
+    query = f'SELECT MAX("latest_update_time") AS "latest_update_time" FROM {table}'
+    return wh_ops.cutoff_text(read_jdbc(spark, url, query, **options))
+
+
+def append_load_jdbc(spark: SparkSession, url: str, table: str, log: DataFrame, jobs: DataFrame,
+                     load_time: str, **options) -> str:
+    """Run one scheduled load against a JDBC warehouse table and append to it.
+
+    ``options`` go to the JDBC reader and writer (driver, user, password,
+    batchsize, ...).  Returns the cutoff that was used.
+    """
+    use_utc(spark)
+    cutoff = jdbc_cutoff(spark, url, table, **options)
+    new = facts_ops.build_hourly_facts(log, jobs, load_time, cutoff).facts
+    append_jdbc(facts_ops.to_warehouse_types(new), url, table, **options)
+    return cutoff
+
+
 def replay_loads(spark: SparkSession, warehouse_path: str, log: DataFrame, jobs: DataFrame,
                  load_times: list[str]) -> None:
     """Append one load per load time, in order, each resuming from the last.

@@ -1,0 +1,32 @@
+"""Warehouse loads through JDBC, against an in-process, in-memory Derby database."""
+
+import os
+import uuid
+
+from jobpulse.plans import warehouse as jobs
+from jobpulse.sources.tables import Tables, read_jdbc
+from tests.compare import rows_of
+from tests.conftest import data_dir
+
+DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_jdbc_loads_match_parquet_loads(spark, scratch):
+    base = data_dir("sf0.001")
+    t = Tables(spark, base)
+    url = f"jdbc:derby:memory:wh{uuid.uuid4().hex[:8]};create=true"
+    t.warehouse().write.format("jdbc").option("url", url).option("dbtable", "hourly_facts") \
+        .options(**DRIVER).mode("overwrite").save()
+    t.jobs().write.format("jdbc").option("url", url).option("dbtable", "job").options(**DRIVER).save()
+    job_dim = read_jdbc(spark, url, "job", **DRIVER)
+    assert rows_of(job_dim.collect()) == rows_of(t.jobs().collect())
+
+    path = os.path.join(scratch, "wh")
+    t.warehouse().write.parquet(path)
+    for lt in ["2026-05-26 01:05:00", "2026-05-27 01:05:00"]:
+        c1 = jobs.append_load_jdbc(spark, url, "hourly_facts", t.log(), job_dim, lt, **DRIVER)
+        c2 = jobs.append_load(spark, path, t.log(), t.jobs(), lt)
+        assert c1 == c2
+    via_jdbc = read_jdbc(spark, url, "hourly_facts", **DRIVER)
+    via_parquet = spark.read.parquet(path)
+    assert rows_of(via_jdbc.select(*via_parquet.columns).collect()) == rows_of(via_parquet.collect())
