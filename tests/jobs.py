@@ -1,15 +1,7 @@
 """Find a job function of the plans package by its name."""
 
-import importlib
-import pkgutil
-
-import jobpulse.plans
+from jobpulse.__main__ import available_jobs
 
 
 def job(name: str):
-    for mod in pkgutil.iter_modules(jobpulse.plans.__path__):
-        m = importlib.import_module(f"jobpulse.plans.{mod.name}")
-        fn = getattr(m, name, None)
-        if callable(fn) and getattr(fn, "__module__", "") == m.__name__:
-            return fn
-    raise KeyError(name)
+    return available_jobs()[name]
