@@ -38,6 +38,7 @@ def test_heavy_hitters_against_exact_counts_on_skewed_data(spark):
 
 
 def test_sessions_split_on_gaps_over_thirty_minutes(spark):
+    # Made-up users and event times for the test.
     t0 = dt.datetime(2026, 5, 4, 23, 40)
     offsets = [0, 10, 40, 70, 100.001, 200, 230]  # minutes; gaps 10, 30, 30, 30.001, 100, 30
     rows = [(i, (t0 + dt.timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S.%f"), "click", i, "u1")

@@ -9,7 +9,8 @@ from jobpulse.functions.event_time import GREGORIAN_TO_UNIX_TICKS, uuid_v1_text
 from jobpulse.operators.facts import build_hourly_facts
 from jobpulse.schemas import LOG_SCHEMA
 
-EVENTS = [  # n, time, action, bid, job, publisher, campaign, group
+# Made-up events and jobs for the test: n, time, action, bid, job, publisher, campaign, group.
+EVENTS = [
     (1, "10:15:00", "click", 1, 1, 1, 5, 10),
     (2, "10:20:00", "click", None, 1, 1, 5, 10),
     (3, "10:25:00", "click", 2, 1, 1, 5, 10),

@@ -19,6 +19,7 @@ def test_exact_ts_and_url_host(spark):
           ("2026-05-04 24:00:00", False), ("2026-05-04 00:19", False), ("", False), (None, False)]
     df = spark.createDataFrame([(t,) for t, _ in ts], "t string")
     assert [r.ok for r in df.select(is_exact_ts("t").alias("ok")).collect()] == [ok for _, ok in ts]
+    # Made-up referrer texts for the test.
     urls = [("https://News.Example.com/a?b#c", "news.example.com"), ("http://host:8080?q=1", "host:8080"),
             ("ftp://x#frag", "x"), ("no scheme here", None), (None, None), ("a://b://c/d", "b:")]
     df = spark.createDataFrame([(u,) for u, _ in urls], "u string")
