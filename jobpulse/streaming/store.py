@@ -1,15 +1,15 @@
 """Exactly-once micro-batch stores for the event stream.
 
 Every micro-batch of topic records is decoded and written, per batch id, into a
-record store partitioned by UTC event date (``foreachBatch`` + dynamic
+record store partitioned by UTC event date and hour (``foreachBatch`` + dynamic
 partition overwrite).  A batch replayed after a failure overwrites exactly the
 partitions it wrote before, so a restart neither loses nor repeats records; the
 query's checkpoint remembers which batches are done.
 
 Because an event's time is a function of its id (``create_time``), every
-version of an event lands in the same date partition.  Keeping the latest
+version of an event lands in the same hour partition.  Keeping the latest
 version per event, and any aggregate over latest versions, can therefore be
-recomputed one date at a time: after each batch only the dates the batch
+recomputed one hour at a time: after each batch only the hours the batch
 touched are recomputed and their partitions of the derived tables replaced.
 """
 
@@ -26,9 +26,12 @@ from jobpulse.operators.tracking import with_event_time
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
-MARKER = "_date_marker"
+MARKER = "_hour_marker"
+# Record and derived tables are partitioned by event hour.
+HOUR_KEYS = ("event_date", "event_hour")
 
-# A derived table: (name, function from latest event versions of some dates to rows).
+# A derived table: (name, function from latest event versions of some hours to rows
+# that carry event_date and event_hour).
 Derivation = tuple[str, Callable[[DataFrame], DataFrame]]
 
 
@@ -65,11 +68,11 @@ class EventStore:
         return reader.parquet(self.path(RECORDS))
 
     def table(self, name: str) -> DataFrame:
-        """A derived table, without the per-date marker rows."""
+        """A derived table, without the per-hour marker rows."""
         return self.spark.read.parquet(self.path(name)).where(~F.col(MARKER)).drop(MARKER)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: store the batch, then refresh the dates it touched."""
+        """foreachBatch body: store the batch, then refresh the hours it touched."""
         dec = decode(batch, keep=("topic", "partition", "offset", "timestamp"))
         dec = with_event_time(dec).drop("event_micros")
         dec = dec.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
@@ -79,32 +82,42 @@ class EventStore:
             _overwrite_partitions(bad, self.path(QUARANTINE), "batch_id")
             good = dec.where(F.col("reject_reason").isNull()).drop("reject_reason", "event_time")
             self._record_schema = good.schema
-            _overwrite_partitions(good, self.path(RECORDS), "event_date", "batch_id")
+            _overwrite_partitions(good, self.path(RECORDS), *HOUR_KEYS, "batch_id")
             if self.derived:
-                dates = [r[0] for r in good.select("event_date").distinct().collect()]
-                self.refresh(dates)
+                # At most one row per event hour present in the batch.
+                hours = [(r[0], r[1]) for r in good.select(*HOUR_KEYS).distinct().collect()]
+                self.refresh(hours)
         finally:
             dec.unpersist()
 
-    def refresh(self, dates: list) -> None:
-        """Recompute the derived tables for the given event dates (None = no date)."""
-        if not dates:
+    def refresh(self, hours: list) -> None:
+        """Recompute the derived tables for the given (event_date, event_hour) pairs.
+
+        A pair of nulls stands for records without an event time.  Partition
+        filters on date and hour prune the record store to those hours before
+        the exact pairs are selected.
+        """
+        if not hours:
             return
+        touched = self.spark.createDataFrame(hours, "event_date date, event_hour int")
         recs = self.records().drop("batch_id")
-        known = [d for d in dates if d is not None]
-        cond = F.col("event_date").isin(known) if known else F.lit(False)
-        if None in dates:
+        dates = {d for d, _ in hours if d is not None}
+        cond = F.col("event_date").isin(list(dates)) if dates else F.lit(False)
+        if any(d is None for d, _ in hours):
             cond = cond | F.col("event_date").isNull()
-        latest = latest_versions(recs.where(cond))
-        touched = self.spark.createDataFrame([(d,) for d in dates], "event_date date")
+        pick = F.broadcast(touched.withColumnsRenamed({"event_date": "_d", "event_hour": "_h"}))
+        recs = recs.where(cond).join(
+            pick, recs["event_date"].eqNullSafe(pick["_d"]) & recs["event_hour"].eqNullSafe(pick["_h"]),
+            "left_semi")
+        latest = latest_versions(recs)
         for name, fn in self.derived:
             rows = fn(latest).withColumn(MARKER, F.lit(False))
-            # One marker row per touched date, so a date whose rows all vanished
+            # One marker row per touched hour, so an hour whose rows all vanished
             # (an event replayed with another action) is still overwritten.
             markers = touched.select(
-                *[(F.col("event_date") if c == "event_date" else F.lit(None).cast(t)).alias(c)
+                *[(F.col(c) if c in HOUR_KEYS else F.lit(None).cast(t)).alias(c)
                   for c, t in rows.dtypes if c != MARKER], F.lit(True).alias(MARKER))
-            _overwrite_partitions(rows.unionByName(markers), self.path(name), "event_date")
+            _overwrite_partitions(rows.unionByName(markers), self.path(name), *HOUR_KEYS)
 
     def run(self, source: DataFrame, checkpoint: str | None = None,
             available_now: bool = True, processing_time: str | None = None):
