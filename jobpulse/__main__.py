@@ -24,7 +24,8 @@ def available_jobs() -> dict:
         m = importlib.import_module(f"jobpulse.plans.{mod.name}")
         for name, fn in inspect.getmembers(m, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == m.__name__ and params[:2] == ["spark", "base_dir"]:
+            if (fn.__module__ == m.__name__ and not name.startswith("_")
+                    and params[:2] == ["spark", "base_dir"]):
                 jobs[name] = fn
     return jobs
 

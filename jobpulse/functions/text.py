@@ -11,6 +11,8 @@ TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Integer text, optionally with a zero fraction such as '12.0'.
 INT_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+# The same, with surrounding white space, capturing the signed digits.
+INT_TEXT_CAPTURE = r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$"
 
 
 def strip_ws(c: Column | str) -> Column:
@@ -22,11 +24,11 @@ def int_from_text(c: Column | str, type_name: str = "bigint") -> Column:
     """The trimmed text as an integer: '12.0' gives 12; 'None', 'nan', '' give null.
 
     Anything that is not an integer (or an integer with a zero fraction), or
-    that overflows the target type, gives null.
+    that overflows the target type, gives null.  One anchored regular
+    expression both validates the text and extracts the digits.
     """
-    t = strip_ws(c)
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return F.when(t.rlike(INT_TEXT_PATTERN), whole.try_cast(type_name))
+    digits = F.regexp_extract(col_of(c), INT_TEXT_CAPTURE, 1)
+    return digits.try_cast(type_name)
 
 
 def is_exact_ts(c: Column | str) -> Column:

@@ -32,12 +32,14 @@ def reject_reason(value: Column, text: Column, keys: Column) -> Column:
     """First problem of a record, null for a valid one."""
     fields = F.array(*[F.lit(f) for f in EVENT_FIELDS])
     has_all = F.size(F.array_except(fields, F.coalesce(keys, F.array().cast("array<string>")))) == 0
+    # The field's text from the parsed struct; only when it is a non-empty text is
+    # the JSON type checked (a number or object would also read as text).
+    ct = F.col("_raw.create_time")
     ct_type = F.expr("schema_of_variant(variant_get(try_parse_json(_msg_text), '$.create_time'))")
-    ct = F.get_json_object(text, "$.create_time")
     return (F.when(value.isNull(), "null_value")
             .when(text.isNull() | keys.isNull(), "bad_json")
             .when(~has_all, "missing_field")
-            .when((ct_type != "STRING") | ct.isNull() | (ct == ""), "bad_create_time"))
+            .when(ct.isNull() | (ct == "") | (ct_type != "STRING"), "bad_create_time"))
 
 
 def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

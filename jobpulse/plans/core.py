@@ -130,4 +130,5 @@ def company_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest stored ts text of the log, any action (null when none)."""
+    use_utc(spark)
     return Tables(spark, base_dir).log().agg(F.max("ts").alias("latest_event_ts"))

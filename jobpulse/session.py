@@ -27,6 +27,9 @@ def build_session(app_name: str = "jobpulse", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Generated methods above the JIT's 8000-byte limit would run
+               # interpreted; split such stages into smaller compiled pieces.
+               .config("spark.sql.codegen.hugeMethodLimit", "8000")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
@@ -35,9 +38,16 @@ def build_session(app_name: str = "jobpulse", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All event times, dates and hours are UTC; pin the session zone."""
+    """Pin the session settings every job relies on.
+
+    All event times, dates and hours are UTC.  Decoding expressions are large;
+    generated methods over the JIT's 8000-byte limit would run interpreted
+    (tens of times slower), so such stages are split into compiled pieces.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if int(spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535")) > 8000:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def scratch_root(spark: SparkSession) -> str:
