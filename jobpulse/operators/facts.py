@@ -47,6 +47,19 @@ def load_window(cutoff: str | None, before: str | None = None) -> Column:
     return cond
 
 
+def active_jobs(funnel: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (``by``, job_id) of funnel rows, read from the funnel's own shuffle.
+
+    A plain distinct would be rewritten by the optimizer into a second scan and
+    aggregation of the log.  Aggregating every funnel column keeps this
+    branch's plan below the funnel's shuffle identical to the main branch, so
+    Spark reuses that shuffle instead.
+    """
+    keys = [*by, "job_id"]
+    seen = F.max(F.xxhash64(*funnel.columns)).alias("_any")
+    return funnel.groupBy(*keys).agg(seen).where(F.col("_any").isNotNull()).select(*keys)
+
+
 def enrich(funnel: DataFrame, jobs: DataFrame, keep_idle_jobs: bool = True) -> DataFrame:
     """Add company_id; optionally add one empty row per job without events.
 
@@ -57,12 +70,7 @@ def enrich(funnel: DataFrame, jobs: DataFrame, keep_idle_jobs: bool = True) -> D
     lookup = broadcast_if_small(companies(jobs))
     facts = funnel.join(lookup, "job_id", "left")
     if keep_idle_jobs:
-        # Aggregating every funnel column keeps this branch's plan below the
-        # funnel's shuffle identical to the main branch, so Spark reuses that
-        # shuffle instead of scanning and aggregating the log a second time.
-        active = funnel.groupBy("job_id").agg(F.max(F.xxhash64(*funnel.columns)).alias("_any")) \
-            .where(F.col("_any").isNotNull()).select("job_id")
-        idle = companies(jobs).join(active, "job_id", "left_anti")
+        idle = companies(jobs).join(active_jobs(funnel), "job_id", "left_anti")
         facts = facts.unionByName(idle, allowMissingColumns=True)
     return facts
 

@@ -129,7 +129,7 @@ def catchup(warehouse: DataFrame, log: DataFrame, jobs: DataFrame,
     lookup = facts_ops.companies(jobs)
     facts = funnel.join(broadcast_if_small(lookup), "job_id", "left")
     run_ids = F.array(*[F.lit(i).cast("int") for i, _, _ in runs])
-    active = funnel.select("run", "job_id").distinct()
+    active = facts_ops.active_jobs(funnel, by=("run",))
     idle = lookup.withColumn("run", F.explode(run_ids)).join(active, ["run", "job_id"], "left_anti")
     facts = facts.unionByName(idle, allowMissingColumns=True)
     load_of = F.element_at(F.array(*[F.lit(u) for _, _, u in runs]), F.col("run"))
