@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.operators.tracking import tracked_events, timed_rows
+from jobpulse.session import scratch_root
 
 # The Misra-Gries closures run in Python workers: ship this module's code with
 # them, so workers need not have the package installed.
@@ -149,6 +150,10 @@ def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
     ev = rows.select("uid", "event_micros", "event_time", "custom_track",
                      _zero("job_id").alias("job_id"))
     ev = ev.withColumn("_b", F.floor(F.col("event_micros") / F.lit(bucket_micros)).cast("bigint"))
+    # The narrow, de-duplicated events feed three branches below; a checkpoint in
+    # the shared checkpoint folder computes them once and cuts the lineage.
+    scratch_root(log.sparkSession)
+    ev = ev.checkpoint()
 
     buckets = ev.groupBy("uid", "_b").agg(F.max("event_micros").alias("_bmax"))
     by_user = Window.partitionBy("uid").orderBy("_b")
