@@ -11,7 +11,7 @@ from jobpulse.functions.text import format_ts
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import funnel as funnel_ops
 from jobpulse.operators.tracking import FLOAT32, has_event_time, tracked_events, with_event_time
-from jobpulse.session import use_utc
+from jobpulse.session import scratch_root, use_utc
 from jobpulse.sources.tables import Tables
 
 # Load time stamped on fact rows when a caller gives none, so reruns give identical rows.
@@ -107,9 +107,13 @@ def hourly_facts_float32(spark: SparkSession, base_dir: str,
 def merge_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The funnel built the long way: four per-action aggregates merged by full joins.
 
-    Kept to cross-check the one-pass funnel; it scans and shuffles four times.
+    Kept to cross-check the one-pass funnel.  The narrow, de-duplicated events
+    are checkpointed once, so the four aggregates share one scan of the log.
     """
-    ev = _events(spark, base_dir)
+    scratch_root(spark)
+    ev = _events(spark, base_dir).select(
+        "job_id", "publisher_id", "campaign_id", "group_id", "event_date", "event_hour",
+        "custom_track", "bid").checkpoint()
     return funnel_ops.merge_metrics(funnel_ops.click_metrics(ev),
                                     funnel_ops.action_counts(ev, "conversion"),
                                     funnel_ops.action_counts(ev, "qualified"),
