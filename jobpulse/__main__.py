@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files jobpulse.zip -m jobpulse hourly_facts /data/tables /data/out/facts
-    python -m jobpulse daily_job_summary /data/tables /tmp/report --format csv
+    python -m jobpulse daily_job_summary /data/tables /data/reports/daily --format csv
+    spark-submit --py-files jobpulse.zip jobpulse/__main__.py hourly_facts /data/tables /data/out
 
 The job's result is written to the output folder (Parquet by default) in one
 Spark write; ``--show N`` prints the first rows instead.
