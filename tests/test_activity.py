@@ -101,3 +101,16 @@ def test_publisher_day_sketches_merge_across_days(spark):
     for r in merged.select("publisher_id", F.hll_sketch_estimate("users_sketch").alias("u")).collect():
         e = month[r.publisher_id]
         assert abs(r.u - e) <= 0.05 * e
+
+
+def test_heavy_hitters_on_log_against_exact_counts(spark):
+    log = Tables(spark, data_dir("sf0.01")).log()
+    clicks = tracked_events(log, actions=("click",)).withColumn(
+        "job_id", F.coalesce("job_id", F.lit(0).cast("bigint")))
+    exact = {r[0]: r[1] for r in clicks.groupBy("job_id").count().collect()}
+    total = sum(exact.values())
+    out = {r.job_id: r for r in activity.heavy_hitter_jobs(log).collect()}
+    assert {j for j, c in exact.items() if c >= 0.01 * total} <= set(out)
+    assert all(exact[j] >= 0.009 * total for j in out)
+    assert all(abs(out[j].clicks_est - exact[j]) <= 0.001 * total for j in out)
+    assert all(abs(out[j].share_est - out[j].clicks_est / total) < 1e-12 for j in out)
