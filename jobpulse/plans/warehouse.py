@@ -144,6 +144,16 @@ def jdbc_cutoff(spark: SparkSession, url: str, table: str, **options) -> str:
     return wh_ops.cutoff_text(read_jdbc(spark, url, query, **options))
 
 
+def freshness_jdbc(spark: SparkSession, log: DataFrame, url: str, table: str, **options) -> DataFrame:
+    """Freshness of a JDBC warehouse: newest log ts text against the database's cutoff."""
+    use_utc(spark)
+    cutoff = jdbc_cutoff(spark, url, table, **options)
+    newest = log.agg(F.max("ts").alias("latest_event_ts"))
+    return newest.select("latest_event_ts", F.lit(cutoff).alias("cutoff"),
+                         F.coalesce(F.col("latest_event_ts") > F.lit(cutoff), F.lit(False))
+                         .alias("has_new_data"))
+
+
 def append_load_jdbc(spark: SparkSession, url: str, table: str, log: DataFrame, jobs: DataFrame,
                      load_time: str, **options) -> str:
     """Run one scheduled load against a JDBC warehouse table and append to it.

@@ -30,3 +30,14 @@ def test_jdbc_loads_match_parquet_loads(spark, scratch):
     via_jdbc = read_jdbc(spark, url, "hourly_facts", **DRIVER)
     via_parquet = spark.read.parquet(path)
     assert rows_of(via_jdbc.select(*via_parquet.columns).collect()) == rows_of(via_parquet.collect())
+
+
+def test_jdbc_freshness_matches_parquet_freshness(spark):
+    base = data_dir("sf0.001")
+    t = Tables(spark, base)
+    url = f"jdbc:derby:memory:fr{uuid.uuid4().hex[:8]};create=true"
+    t.warehouse().write.format("jdbc").option("url", url).option("dbtable", "hourly_facts") \
+        .options(**DRIVER).mode("overwrite").save()
+    via_jdbc = jobs.freshness_jdbc(spark, t.log(), url, "hourly_facts", **DRIVER).first()
+    via_parquet = jobs.freshness_check(spark, base).first()
+    assert tuple(via_jdbc) == tuple(via_parquet)
