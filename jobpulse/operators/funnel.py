@@ -12,6 +12,8 @@ and mean bid are null where a key has no clicks.  A null click bid counts as 0.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +89,10 @@ def merge_metrics(clicks: DataFrame, conversions: DataFrame, qualified: DataFram
 
 def action_views_sql(spark, events: DataFrame) -> DataFrame:
     """The funnel through SQL: one temp view of keyed events, one statement."""
-    keyed(events).createOrReplaceTempView("tracked_events")
-    return spark.sql("""
+    # A view name of its own per call, so concurrent jobs in one session never collide.
+    view = f"tracked_events_{uuid.uuid4().hex[:12]}"
+    keyed(events).createOrReplaceTempView(view)
+    return spark.sql(f"""
         SELECT job_id, dates, hours, publisher_id, campaign_id, group_id,
                SUM(CASE WHEN custom_track = 'unqualified' THEN 1L END) AS disqualified_application,
                SUM(CASE WHEN custom_track = 'qualified' THEN 1L END) AS qualified_application,
@@ -97,5 +101,5 @@ def action_views_sql(spark, events: DataFrame) -> DataFrame:
                CAST(SUM(CASE WHEN custom_track = 'click' THEN COALESCE(bid, 0) END) AS DOUBLE)
                  / SUM(CASE WHEN custom_track = 'click' THEN 1L END) AS bid_set,
                CAST(SUM(CASE WHEN custom_track = 'click' THEN COALESCE(bid, 0) END) AS DOUBLE) AS spend_hour
-        FROM tracked_events
+        FROM {view}
         GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id""")
