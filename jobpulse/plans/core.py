@@ -10,7 +10,10 @@ from jobpulse.functions.event_time import (float32_micros, micros_to_date, micro
 from jobpulse.functions.text import format_ts
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import funnel as funnel_ops
-from jobpulse.operators.tracking import FLOAT32, has_event_time, tracked_events, with_event_time
+from jobpulse.operators.warehouse import cutoff_text
+from jobpulse.operators.tracking import (FLOAT32, fill_ids, has_event_time, tracked_events,
+                                         with_event_time)
+from jobpulse.schemas import EVENT_FIELDS
 from jobpulse.session import scratch_root, use_utc
 from jobpulse.sources.tables import Tables
 
@@ -136,3 +139,20 @@ def latest_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest stored ts text of the log, any action (null when none)."""
     use_utc(spark)
     return Tables(spark, base_dir).log().agg(F.max("ts").alias("latest_event_ts"))
+
+
+def events_since(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
+    """The eight analytic columns of log rows a load would read: ts text at or after
+    the cutoff (by default the warehouse's current cutoff)."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    if cutoff is None:
+        cutoff = cutoff_text(t.warehouse())
+    return t.log().where(facts_ops.load_window(cutoff)).select(*EVENT_FIELDS)
+
+
+def tracked_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tracked events with their event time buckets and ids defaulted to 0."""
+    ev = fill_ids(_events(spark, base_dir)).withColumn("bid", F.coalesce("bid", F.lit(0)))
+    return ev.select("create_time", "custom_track", "bid", "job_id", "publisher_id", "campaign_id",
+                     "group_id", "event_time", "event_date", "event_hour")
