@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm.common import WORD_GAP, bind, free_name, read_documents
+from jobpulse.llm.common import WORD_GAP, bind, read_documents
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -76,24 +76,25 @@ def _window_hashes(words: Column) -> Column:
         bind(F.transform(words, lambda w: F.xxhash64(w)), hashed))
 
 
-def measured(docs: DataFrame, text_col: str, into: str) -> DataFrame:
-    """Add the struct column `into`: the counts that the rules are made of."""
-    words, windows = free_name(docs, "words"), free_name(docs, "windows")
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def measures(text: Column) -> Column:
+    """The counts that the rules are made of, as one struct; null reads as empty."""
+    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]")),
-        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
-        "n_lines": F.size(lines),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(F.col(windows)),
-        "n_stop_words": F.size(F.filter(F.col(words), lambda w: w.isin(STOP_WORDS))),
-    }
-    return (docs.withColumn(words, F.array_remove(F.split(text, WORD_GAP), ""))
-            .withColumn(windows, _window_hashes(F.col(words)))
-            .withColumn(into, F.struct(*[c.cast("long").alias(n) for n, c in counts.items()]))
-            .drop(words, windows))
+
+    def counted(words: Column, lines: Column, windows: Column) -> Column:
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]")),
+            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _repeated_words(windows),
+            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
+        }
+        return F.struct(*[c.cast("long").alias(n) for n, c in counts.items()])
+
+    return bind(F.array_remove(F.split(text, WORD_GAP), ""), lambda words: bind(lines, lambda ls: bind(
+        _window_hashes(words), lambda windows: counted(words, ls, windows))))
 
 
 def verdict(m: Column, rules=RULES) -> Column:
@@ -122,8 +123,7 @@ def passing(docs: DataFrame, text_col: str = "text", rules=RULES) -> DataFrame:
     A null text counts as empty and fails the length rule. Repeated rows are
     judged alike; an empty table stays empty.
     """
-    m = free_name(docs, "measures")
-    return measured(docs, text_col, m).where(verdict(F.col(m), rules)).drop(m)
+    return docs.where(bind(measures(F.col(text_col)), lambda m: verdict(m, rules)))
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_documents(spark, base_dir).select("doc_id", "text")
     m = F.col("m")
     failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
-    return measured(docs, "text", "m").select(
+    return docs.withColumn("m", measures(F.col("text"))).select(
         "doc_id", m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"),
         m["n_symbols"].alias("n_symbols"), m["n_dup_lines"].alias("n_dup_lines"),
         m["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),

@@ -26,7 +26,7 @@ def test_measures_match_a_plain_count(spark):
     texts += ["same line of text\n" * 9, "one two three four five six seven eight nine " * 3]
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, words string, m int")
     got = {r.doc_id: tuple(r.r)[:3] + (r.r.n_dup_lines, r.r.n_repeat_words)
-           for r in quality.measured(df, "text", "r").collect()}
+           for r in df.withColumn("r", quality.measures(F.col("text"))).collect()}
     assert got == {i: counts(t) for i, t in enumerate(texts)}
 
 
@@ -46,5 +46,5 @@ def test_rules_keep_prose_and_drop_junk(spark):
 
 def test_runs_without_python_or_shuffle(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    plan = quality.measured(df, "text", "m")._jdf.queryExecution().executedPlan().toString()
+    plan = quality.passing(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
