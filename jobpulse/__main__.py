@@ -5,6 +5,11 @@
 
 The job's result is written to the output folder (Parquet by default) in one
 Spark write; ``--show N`` prints the first rows instead.
+
+Two commands serve a scheduler:
+
+    python -m jobpulse freshness /data/tables    exits with 0 if the log is newer than the warehouse, else 3
+    python -m jobpulse append /data/tables       appends the next load to the tables' `hourly_facts`
 """
 
 from __future__ import annotations
@@ -13,8 +18,13 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import sys
 
 import jobpulse.plans
+from jobpulse.plans import warehouse
+from jobpulse.sources.tables import WAREHOUSE, Tables
+
+NOTHING_NEW = 3
 
 
 def available_jobs() -> dict:
@@ -30,25 +40,34 @@ def available_jobs() -> dict:
     return jobs
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="jobpulse", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted(jobs))
+    parser.add_argument("job", choices=["append", "freshness", *sorted(jobs)])
     parser.add_argument("base_dir", help="folder holding the tables as Parquet datasets")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="errorifexists")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead")
+    parser.add_argument("--load-time", help="of `append`; by default a day after the last load")
     args = parser.parse_args(argv)
 
     from jobpulse.session import build_session
     spark = build_session(f"jobpulse-{args.job}")
+    if args.job == "freshness":
+        return 0 if warehouse.freshness_check(spark, args.base_dir).first()["has_new_data"] else NOTHING_NEW
+    if args.job == "append":
+        t = Tables(spark, args.base_dir)
+        load_time = args.load_time or warehouse.next_load_time(t.warehouse())
+        warehouse.append_load(spark, t.path(WAREHOUSE), t.log(), t.jobs(), load_time)
+        return 0
     result = jobs[args.job](spark, args.base_dir)
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)
     else:
         result.write.format(args.format).mode(args.mode).save(args.output)
+    return 0
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # 8-4-4-4-12 hex digits in either case, with version digit 1.
 UUID_V1_PATTERN = (r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-"
-                   r"[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+                   r"[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z")
 # 100 ns ticks from the Gregorian epoch (1582-10-15) to the Unix epoch.
 GREGORIAN_TO_UNIX_TICKS = 122192928000000000
 MICROS_PER_SECOND = 1_000_000

@@ -40,7 +40,7 @@ def _zero(c: str):
 
 def user_events(log: DataFrame) -> DataFrame:
     """Distinct tracked rows with an event time and a user id (null ids read 0)."""
-    ev = tracked_events(log, extra_filter=F.col("uid").isNotNull())
+    ev = tracked_events(log, extra_filter=F.col("uid").isNotNull(), more=("uid",))
     return ev.withColumns({"job_id": _zero("job_id"), "publisher_id": _zero("publisher_id")})
 
 
@@ -146,7 +146,7 @@ def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
     latest session start so far (which session do a bucket's leading events
     continue?).  The summaries have one row per active user-hour.
     """
-    rows = timed_rows(log, extra_filter=F.col("uid").isNotNull())
+    rows = timed_rows(log, extra_filter=F.col("uid").isNotNull(), more=("uid",))
     ev = rows.select("uid", "event_micros", "event_time", "custom_track",
                      _zero("job_id").alias("job_id"))
     ev = ev.withColumn("_b", F.floor(F.col("event_micros") / F.lit(bucket_micros)).cast("bigint"))

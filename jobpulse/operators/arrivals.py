@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobpulse.functions.event_time import MICROS_PER_DAY, is_uuid_v1
+from jobpulse.functions.text import format_ts
+from jobpulse.operators.facts import DEFAULT_CUTOFF
 from jobpulse.operators.messages import valid_events
-from jobpulse.operators.tracking import with_event_time
+from jobpulse.operators.tracking import is_tracked, with_event_time
 
 # Relative rank error of percentile_approx is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -38,3 +41,27 @@ def delay_quantiles(messages: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
         F.count(F.lit(1)).alias("records"), q.alias("_q"))
     return out.select("arrival_date", "records", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def missed_late_events(messages: DataFrame, warehouse: DataFrame, log: DataFrame) -> DataFrame:
+    """Tracked events whose ts was already below the next load's cutoff when they first arrived.
+
+    Loads ran at the warehouse's load times, and run every 24 hours after the
+    last; there is one load time per load, so they fit in one array.
+    """
+    fields = ["custom_track", "job_id", "publisher_id", "ts"]
+    first = valid_events(messages).groupBy("create_time").agg(
+        F.min(F.struct("timestamp", "partition", "offset", *fields)).alias("v"))
+    loads = warehouse.agg(F.sort_array(F.collect_set("latest_update_time"))).scalar()
+    day = F.lit(MICROS_PER_DAY)
+    arrived = first.select("create_time", *[F.col(f"v.{c}").alias(c) for c in fields],
+                           F.col("v.timestamp").alias("arrived_at"), loads.alias("loads"))
+    before = F.array_max(F.filter("loads", lambda t: t <= F.col("arrived_at")))
+    since = F.unix_micros("arrived_at") - F.unix_micros("last")
+    newest = F.when(F.col("last") == F.array_max("loads"),
+                    F.timestamp_micros(F.unix_micros("last") + since - F.pmod(since, day))).otherwise(F.col("last"))
+    late = arrived.withColumn("last", before).withColumn(
+        "cutoff", F.coalesce(format_ts(newest), F.lit(DEFAULT_CUTOFF)))
+    return late.where(is_tracked() & is_uuid_v1("create_time") & (F.col("ts") < F.col("cutoff"))) \
+        .join(log.select("create_time"), "create_time", "left_anti") \
+        .select("create_time", "custom_track", "job_id", "publisher_id", "ts", "arrived_at", "cutoff")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.operators.tracking import fill_ids
@@ -103,3 +103,14 @@ def action_views_sql(spark, events: DataFrame) -> DataFrame:
                CAST(SUM(CASE WHEN custom_track = 'click' THEN COALESCE(bid, 0) END) AS DOUBLE) AS spend_hour
         FROM {view}
         GROUP BY job_id, dates, hours, publisher_id, campaign_id, group_id""")
+
+
+def job_funnel_daily(events: DataFrame) -> DataFrame:
+    """Per job and event date: clicks, qualified applications, conversions and the drop-off between them."""
+    def count(action: str) -> Column:
+        return F.count(F.when(F.col("custom_track") == action, 1))
+
+    out = events.groupBy(F.coalesce("job_id", F.lit(0).cast("bigint")).alias("job_id"), "event_date").agg(
+        count("click").alias("clicks"), count("qualified").alias("qualified"), count("conversion").alias("conversions"))
+    return out.withColumns({"click_drop_off": 1 - F.try_divide("qualified", "clicks"),
+                            "qualified_drop_off": 1 - F.try_divide("conversions", "qualified")})

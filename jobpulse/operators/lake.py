@@ -7,39 +7,32 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.event_time import is_uuid_v1, micros_to_date, uuid_v1_micros
 from jobpulse.schemas import LOG_COLUMNS
+from jobpulse.sources.tables import read_or_empty
 
-# Files written per event date; a busy date is spread over this many tasks.
-FILES_PER_DATE = 8
 
-
-def compacted(log: DataFrame, files_per_date: int = FILES_PER_DATE) -> DataFrame:
-    """Distinct log rows with an event time, plus their UTC event_date.
-
-    The rows are shuffled once, by (event_date, file bucket): that partitioning
-    also satisfies the de-duplication (identical rows share both), and each
-    write task then holds few dates, so files stay few and large and a busy
-    date is split over ``files_per_date`` tasks.
-    """
+def compacted(log: DataFrame) -> DataFrame:
+    """Distinct log rows with an event time, plus their UTC event_date."""
     rows = log.where(is_uuid_v1("create_time")).select(*LOG_COLUMNS)
-    rows = rows.withColumns({
-        "event_date": micros_to_date(uuid_v1_micros("create_time")),
-        "_file": F.pmod(F.xxhash64("create_time"), F.lit(files_per_date)),
-    })
-    return rows.repartition("event_date", "_file").dropDuplicates().drop("_file")
+    return rows.withColumn("event_date", micros_to_date(uuid_v1_micros("create_time"))).dropDuplicates()
 
 
 def rejects(log: DataFrame) -> DataFrame:
-    """Log rows without an event time, with the reason they were set aside."""
-    return log.where(~is_uuid_v1("create_time")).withColumn("reason", F.lit("bad_create_time"))
+    """Distinct log rows without an event time, with the reason they were set aside."""
+    return log.where(~is_uuid_v1("create_time")).dropDuplicates().withColumn("reason", F.lit("bad_create_time"))
 
 
-def write_compacted(log: DataFrame, lake_path: str, rejects_path: str,
-                    files_per_date: int = FILES_PER_DATE) -> None:
-    """Write the compacted log partitioned by event_date, and the rejects table.
+def write_compacted(log: DataFrame, lake_path: str, rejects_path: str) -> None:
+    """Add the rows of ``log`` that the lake does not hold yet, and likewise its rejects.
 
-    Only the dates present are overwritten, so compacting a new slice of the
-    log leaves other dates of the lake in place.
+    The log can be compacted in slices, in any order and again after a failure:
+    rows already stored, late events among them, neither go nor repeat.  Rows
+    are gathered by date before the write; adaptive execution splits a large
+    date over several tasks and packs small ones together.
     """
-    (compacted(log, files_per_date).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(lake_path))
-    rejects(log).write.mode("append").parquet(rejects_path)
+    spark = log.sparkSession
+    rows, bad = compacted(log), rejects(log)
+    dates = rows.select("event_date").distinct()
+    stored = read_or_empty(spark, lake_path, rows.schema).join(dates, "event_date", "left_semi").select(*rows.columns)
+    (rows.exceptAll(stored).hint("rebalance", "event_date")
+     .write.mode("append").partitionBy("event_date").parquet(lake_path))
+    bad.exceptAll(read_or_empty(spark, rejects_path, bad.schema)).write.mode("append").parquet(rejects_path)

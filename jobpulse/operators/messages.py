@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from jobpulse.functions.text import int_from_text
 from jobpulse.schemas import EVENT_FIELDS, ID_FIELDS
-REJECT_REASONS = ["null_value", "bad_json", "missing_field", "bad_create_time"]
+
 _RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS])
 DECODED_COLUMNS = ["create_time", "bid", "campaign_id", "custom_track", "group_id", "job_id",
                    "publisher_id", "ts"]
@@ -50,8 +50,12 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     numbers as their JSON text.  Rejected records have null fields.
     """
     staged = messages.withColumn("_msg_text", _text(F.col("value")))
+    # The JSON readers stop after the first value and accept single quotes. Only
+    # text that is still JSON inside an array and inside an object is one value.
+    one_value = F.try_parse_json(F.concat(F.lit("["), "_msg_text", F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"v":'), "_msg_text", F.lit("}"))).isNotNull()
     staged = staged.withColumns({
-        "_keys": F.json_object_keys("_msg_text"),
+        "_keys": F.when(one_value, F.json_object_keys("_msg_text")),
         "_raw": F.from_json("_msg_text", _RAW_SCHEMA),
     })
     staged = staged.withColumn(

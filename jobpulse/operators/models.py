@@ -49,18 +49,18 @@ def click_anomaly_flags(log: DataFrame, days: int = 7, sigmas: float = 3.0) -> D
                       "baseline_sd", flagged.alias("flagged"))
 
 
-def click_forecast(log: DataFrame, days: int = 7) -> DataFrame:
-    """Next day's clicks per publisher and hour: the mean of that hour over the
-    last ``days`` days of the log (days without clicks count as 0).
+def click_forecast(log: DataFrame) -> DataFrame:
+    """Next day's clicks per publisher and hour: the mean of that hour over all
+    days of the log (days without clicks count as 0).
 
-    Every publisher with clicks in those days gets all 24 hours.  A publisher's
+    Every publisher with a click gets all 24 hours.  A publisher's
     hour totals (at most 24) are gathered into one map, so the 24-hour grid is
     generated without a join.
     """
     c = _hourly_clicks(log)
     last = c.agg(F.max("event_date")).scalar()
-    recent = c.where(F.col("event_date") > F.date_sub(last, days))
-    per_hour = recent.groupBy("publisher_id", "event_hour").agg(F.sum("clicks").alias("_sum"))
+    days = c.agg(F.date_diff(F.max("event_date"), F.min("event_date")) + 1).scalar()
+    per_hour = c.groupBy("publisher_id", "event_hour").agg(F.sum("clicks").alias("_sum"))
     per_pub = per_hour.groupBy("publisher_id").agg(
         F.map_from_entries(F.collect_list(F.struct("event_hour", "_sum"))).alias("_by_hour"))
     grid = per_pub.select("publisher_id", "_by_hour",
@@ -68,7 +68,7 @@ def click_forecast(log: DataFrame, days: int = 7) -> DataFrame:
     total = F.coalesce(F.element_at("_by_hour", F.col("hour")), zero())
     return grid.select(
         "publisher_id", F.date_add(last, 1).alias("forecast_date"), "hour",
-        (total / F.lit(float(days))).alias("predicted_clicks"), F.lit(days).alias("history_days"))
+        (total / days.cast("double")).alias("predicted_clicks"), days.alias("history_days"))
 
 
 def _prior(daily: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -153,7 +153,7 @@ def publisher_profiles(warehouse: DataFrame, log: DataFrame) -> DataFrame:
         F.coalesce(F.sum("qualified_application"), zero()).alias("qualified"),
         F.coalesce(F.sum("disqualified_application"), zero()).alias("unqualified"),
         F.coalesce(F.sum("spend_hour"), F.lit(0.0)).alias("spend"))
-    ev = tracked_events(log).withColumn("publisher_id", F.coalesce("publisher_id", zero()))
+    ev = tracked_events(log, more=("uid",)).withColumn("publisher_id", F.coalesce("publisher_id", zero()))
     mix = ev.groupBy("publisher_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.avg((F.col("event_hour") < 6).cast("double")).alias("night_share"),

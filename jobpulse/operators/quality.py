@@ -125,7 +125,7 @@ def campaign_mismatch(log: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def referrer_hosts(log: DataFrame) -> DataFrame:
     """Tracked events, clicks and conversions per referring host."""
-    ev = tracked_events(log).withColumn("host", url_host("rl"))
+    ev = tracked_events(log, more=("rl",)).withColumn("host", url_host("rl"))
     return ev.groupBy("host").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("custom_track") == "click", 1)).alias("clicks"),
@@ -134,7 +134,7 @@ def referrer_hosts(log: DataFrame) -> DataFrame:
 
 def utm_source_performance(log: DataFrame) -> DataFrame:
     """Clicks, conversions and distinct users per traffic source and event date."""
-    ev = tracked_events(log, actions=("click", "conversion"))
+    ev = tracked_events(log, actions=("click", "conversion"), more=("utm_source", "uid"))
     ev = ev.withColumn("source", F.lower(strip_ws("utm_source")))
     return ev.groupBy("source", "event_date").agg(
         F.count(F.when(F.col("custom_track") == "click", 1)).alias("clicks"),
@@ -162,7 +162,7 @@ def bid_distribution(log: DataFrame) -> DataFrame:
 
 def new_vs_returning_users(log: DataFrame) -> DataFrame:
     """Per event date: active users, those first seen that date, and returning ones."""
-    ev = tracked_events(log, extra_filter=F.col("uid").isNotNull())
+    ev = tracked_events(log, extra_filter=F.col("uid").isNotNull(), more=("uid",))
     user_days = ev.select("uid", "event_date").distinct()
     # One row per user and active day, so each user's window is bounded by the calendar.
     first = user_days.withColumn("_first", F.min("event_date").over(Window.partitionBy("uid")))

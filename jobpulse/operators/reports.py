@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpulse.operators.joins import broadcast_if_small
 from jobpulse.operators.warehouse import warehouse_rows
 
 
@@ -56,10 +55,10 @@ def publisher_daily_performance(wh: DataFrame) -> DataFrame:
 def with_share_of_day(df: DataFrame, value: str, share: str = "share") -> DataFrame:
     """Add value / (that date's total of value), null when the total is 0.
 
-    Day totals are one row per date, joined back with a size-checked broadcast.
+    Day totals are one row per date; adaptive execution picks the join.
     """
     days = df.groupBy("dates").agg(F.sum(value).alias("_day_total"))
-    out = df.join(broadcast_if_small(days), "dates", "left")
+    out = df.join(days, "dates", "left")
     return out.withColumn(share, ratio(value, "_day_total")).drop("_day_total")
 
 

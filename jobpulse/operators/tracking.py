@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.functions.event_time import (float32_micros, is_uuid_v1, micros_to_date,
                                            micros_to_hour, micros_to_time, uuid_v1_micros)
-from jobpulse.schemas import ID_FIELDS
+from jobpulse.schemas import EVENT_FIELDS, ID_FIELDS
 
 # The actions with analytical value, matched exactly (case and spaces matter).
 TRACKED_ACTIONS = ("click", "conversion", "qualified", "unqualified")
@@ -24,13 +26,15 @@ def has_event_time(c: str = "create_time") -> Column:
     return is_uuid_v1(c)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical rows once (all columns compared, nulls equal).
+def distinct_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Identical rows once (all columns compared, nulls equal), reduced to ``columns``.
 
-    Filters written before this call are applied first, so only the rows a job
-    needs take part in the shuffle.
+    Only ``columns`` and a SHA-256 of the whole row are shuffled.  The hash is
+    taken over JSON with null fields written out, so rows that differ only in
+    which column is null stay apart.
     """
-    return df.dropDuplicates()
+    whole_row = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    return df.select(*columns, whole_row.alias("_row")).distinct().drop("_row")
 
 
 def with_event_time(df: DataFrame, precision: str = EXACT, source: str = "create_time") -> DataFrame:
@@ -58,11 +62,13 @@ def fill_ids(df: DataFrame, cols=tuple(ID_FIELDS)) -> DataFrame:
 
 
 def tracked_events(log: DataFrame, actions=TRACKED_ACTIONS, precision: str = EXACT,
-                   extra_filter: Column | None = None, distinct: bool = False) -> DataFrame:
+                   extra_filter: Column | None = None, distinct: bool = False,
+                   more: tuple[str, ...] = ()) -> DataFrame:
     """Distinct log rows with one of ``actions`` and a decodable event time.
 
-    Only rows with an event time and a wanted action enter the de-duplication,
-    which compares all log columns.  ``distinct=True`` declares the input
+    The result has the eight analytic columns and those named in ``more``.  Only
+    rows with an event time and a wanted action enter the de-duplication, which
+    compares all log columns.  ``distinct=True`` declares the input
     already free of repeated rows (a compacted lake) and skips that shuffle.
     """
     cond = has_event_time() & is_tracked(actions=actions)
@@ -70,19 +76,14 @@ def tracked_events(log: DataFrame, actions=TRACKED_ACTIONS, precision: str = EXA
         cond = cond & extra_filter
     rows = log.where(cond)
     if not distinct:
-        rows = distinct_rows(rows)
+        rows = distinct_rows(rows, (*EVENT_FIELDS, *more))
     return with_event_time(rows, precision)
 
 
 def timed_rows(log: DataFrame, extra_filter: Column | None = None,
-               precision: str = EXACT) -> DataFrame:
-    """Distinct log rows that have an event time, any action."""
+               precision: str = EXACT, more: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct log rows that have an event time, any action; columns as in ``tracked_events``."""
     cond = has_event_time()
     if extra_filter is not None:
         cond = cond & extra_filter
-    return with_event_time(distinct_rows(log.where(cond)), precision)
-
-
-def untimed_rows(log: DataFrame) -> DataFrame:
-    """Log rows whose create_time is not a version-1 UUID (the rejects)."""
-    return log.where(~has_event_time())
+    return with_event_time(distinct_rows(log.where(cond), (*EVENT_FIELDS, *more)), precision)

@@ -24,6 +24,8 @@ from jobpulse.operators.tracking import tracked_events
 from jobpulse.schemas import FACT_KEYS, WAREHOUSE_COLUMNS
 
 PY_TS_FORMAT = "%Y-%m-%d %H:%M:%S"
+# Daily loads that a catch-up schedules by itself.
+MAX_MISSED_LOADS = 400
 
 
 def load_cutoff(warehouse: DataFrame) -> DataFrame:
@@ -62,6 +64,20 @@ def incremental(warehouse: DataFrame, log: DataFrame, jobs: DataFrame, load_time
     return warehouse.select(*WAREHOUSE_COLUMNS).unionByName(facts_ops.to_warehouse_types(new))
 
 
+def restated_facts(log: DataFrame, jobs: DataFrame, first_date: str, load_time: str) -> DataFrame:
+    """The facts of every date from ``first_date`` on, late events included."""
+    events = tracked_events(log, extra_filter=F.col("ts").isNotNull())
+    events = events.where(F.col("event_date") >= F.lit(first_date).cast("date"))
+    return facts_ops.to_warehouse_types(
+        facts_ops.stamp(facts_ops.enrich(hourly_funnel(events), jobs, keep_idle_jobs=False), load_time))
+
+
+def before_date(warehouse: DataFrame, first_date: str) -> DataFrame:
+    """Warehouse rows that a restatement from ``first_date`` leaves as they are."""
+    return warehouse.where(F.col("dates").isNull() | (F.col("dates") < F.lit(first_date).cast("date"))) \
+        .select(*WAREHOUSE_COLUMNS)
+
+
 def restate(warehouse: DataFrame, log: DataFrame, jobs: DataFrame, first_date: str,
             load_time: str) -> DataFrame:
     """The warehouse with every date from ``first_date`` on recomputed from the log.
@@ -71,13 +87,7 @@ def restate(warehouse: DataFrame, log: DataFrame, jobs: DataFrame, first_date: s
     are added for jobs without events.  The result depends only on the inputs,
     so running it again gives the same table.
     """
-    d = F.lit(first_date).cast("date")
-    events = tracked_events(log, extra_filter=F.col("ts").isNotNull())
-    events = events.where(F.col("event_date") >= d)
-    new = facts_ops.stamp(facts_ops.enrich(hourly_funnel(events), jobs, keep_idle_jobs=False),
-                          load_time)
-    kept = warehouse.where(F.col("dates").isNull() | (F.col("dates") < d))
-    return kept.select(*WAREHOUSE_COLUMNS).unionByName(facts_ops.to_warehouse_types(new))
+    return before_date(warehouse, first_date).unionByName(restated_facts(log, jobs, first_date, load_time))
 
 
 def _second_text(value: str | dt.datetime) -> str:
@@ -102,7 +112,7 @@ def catchup_plan(first_cutoff: str, load_times: list[str]) -> list[tuple[int, st
 
 def catchup(warehouse: DataFrame, log: DataFrame, jobs: DataFrame,
             load_times: list[str], first_cutoff: str | None = None) -> DataFrame:
-    """The warehouse after replaying missed loads, one per load time, in one pass.
+    """The facts that missed loads append, one load per load time, in one pass.
 
     Run i sees the log rows present at its load time (ts below it) from its
     cutoff on.  Each log row is tagged with every run whose window holds it, so
@@ -112,7 +122,7 @@ def catchup(warehouse: DataFrame, log: DataFrame, jobs: DataFrame,
         first_cutoff = cutoff_text(warehouse)
     runs = catchup_plan(first_cutoff, load_times)
     if not runs:
-        return warehouse.select(*WAREHOUSE_COLUMNS)
+        return warehouse.select(*WAREHOUSE_COLUMNS).limit(0)
     run_schema = T.StructType([T.StructField("run", T.IntegerType()),
                                T.StructField("cutoff", T.StringType()),
                                T.StructField("until", T.StringType())])
@@ -134,7 +144,7 @@ def catchup(warehouse: DataFrame, log: DataFrame, jobs: DataFrame,
     facts = facts.unionByName(idle, allowMissingColumns=True)
     load_of = F.element_at(F.array(*[F.lit(u) for _, _, u in runs]), F.col("run"))
     facts = facts_ops.stamp(facts, load_of.cast("timestamp"))
-    return warehouse.select(*WAREHOUSE_COLUMNS).unionByName(facts_ops.to_warehouse_types(facts))
+    return facts_ops.to_warehouse_types(facts)
 
 
 def compact(warehouse: DataFrame) -> DataFrame:
@@ -167,9 +177,12 @@ def newest_ts_text(log: DataFrame) -> str | None:
     return row["m"] if row else None
 
 
-def daily_schedule(last_load: dt.datetime | None, until_text: str | None) -> list[str]:
+def daily_schedule(last_load: dt.datetime | None, until_text: str | None, most: int = MAX_MISSED_LOADS) -> list[str]:
     """Daily load times after ``last_load`` (same clock time), through ``until``.
 
+    Raises an error naming ``until`` if that makes more than ``most`` loads: one
+    event with a wrong clock would otherwise schedule centuries of them.
+
     The last one is the first load time after the newest event, so every
     event present in the log is picked up by some run.
     """
@@ -177,6 +190,9 @@ def daily_schedule(last_load: dt.datetime | None, until_text: str | None) -> lis
         return []
     until = dt.datetime.strptime(until_text, PY_TS_FORMAT)
     base = last_load.replace(tzinfo=None, microsecond=0)
+    if (until - base).days >= most:
+        raise ValueError(f"the log's newest ts {until_text!r} is over {most} days after the last load; "
+                         "if it is wrong, name the load times")
     out, t = [], base + dt.timedelta(days=1)
     while True:
         out.append(t.strftime(PY_TS_FORMAT))

@@ -14,7 +14,7 @@ from jobpulse.operators.warehouse import cutoff_text
 from jobpulse.operators.tracking import (FLOAT32, fill_ids, has_event_time, tracked_events,
                                          with_event_time)
 from jobpulse.schemas import EVENT_FIELDS
-from jobpulse.session import scratch_root, use_utc
+from jobpulse.session import new_scratch_dir, scratch_root, use_utc
 from jobpulse.sources.tables import Tables
 
 # Load time stamped on fact rows when a caller gives none, so reruns give identical rows.
@@ -86,14 +86,13 @@ def hourly_facts(spark: SparkSession, base_dir: str, cutoff: str = facts_ops.DEF
                  load_time: str = DEFAULT_LOAD_TIME, rejects_path: str | None = None) -> DataFrame:
     """Fact rows of one load: log rows with ts >= cutoff, enriched with company.
 
-    When ``rejects_path`` is given, tracked rows of the load whose create_time
-    is not a version-1 UUID are appended there as a quarantine table.
+    Tracked rows of the load whose create_time is not a version-1 UUID are
+    appended to ``rejects_path``, by default a fresh folder.
     """
     use_utc(spark)
     t = Tables(spark, base_dir)
     build = facts_ops.build_hourly_facts(t.log(), t.jobs(), load_time, cutoff)
-    if rejects_path:
-        build.rejects.write.mode("append").parquet(rejects_path)
+    build.rejects.write.mode("append").parquet(rejects_path or new_scratch_dir(spark, "hourly_facts_rejects"))
     return build.facts
 
 
@@ -156,3 +155,8 @@ def tracked_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = fill_ids(_events(spark, base_dir)).withColumn("bid", F.coalesce("bid", F.lit(0)))
     return ev.select("create_time", "custom_track", "bid", "job_id", "publisher_id", "campaign_id",
                      "group_id", "event_time", "event_date", "event_hour")
+
+
+def job_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each job's daily funnel from clicks to qualified applications to conversions."""
+    return funnel_ops.job_funnel_daily(_events(spark, base_dir, ("click", "qualified", "conversion")))

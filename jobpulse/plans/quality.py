@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobpulse.operators import quality as ops
-from jobpulse.session import use_utc
+from jobpulse.session import new_scratch_dir, use_utc
 from jobpulse.sources.tables import Tables
 
 
@@ -18,13 +18,13 @@ def tracking_validation(spark: SparkSession, base_dir: str,
                         quarantine_path: str | None = None) -> DataFrame:
     """Log rows failing validation with their first failing check.
 
-    With ``quarantine_path`` the failing rows, all columns and the reason, are
-    also appended to that quarantine table.
+    The failing rows, all columns and the reason, are also appended to the
+    quarantine table at ``quarantine_path``, by default a fresh folder.
     """
     log = _t(spark, base_dir).log()
-    if quarantine_path:
-        bad = ops.validation_reason(log)
-        bad.where(bad.reason.isNotNull()).write.mode("append").parquet(quarantine_path)
+    bad = ops.validation_reason(log)
+    bad.where(bad.reason.isNotNull()).write.mode("append").parquet(
+        quarantine_path or new_scratch_dir(spark, "tracking_quarantine"))
     return ops.tracking_validation(log)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import warehouse as wh_ops
-from jobpulse.session import use_utc
+from jobpulse.schemas import WAREHOUSE_COLUMNS
+from jobpulse.session import new_scratch_dir, use_utc
 from jobpulse.sources.sinks import append_jdbc
 from jobpulse.sources.tables import Tables, read_jdbc
 
@@ -39,6 +40,13 @@ def next_load_time(warehouse: DataFrame) -> str:
         wh_ops.PY_TS_FORMAT)
 
 
+def _appended(kept: DataFrame, new: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write the new fact rows to a folder (a fresh one by default) and return all rows."""
+    out = out_dir or new_scratch_dir(new.sparkSession, name)
+    new.write.mode("append").parquet(out)
+    return kept.select(*WAREHOUSE_COLUMNS).unionByName(new.sparkSession.read.schema(new.schema).parquet(out))
+
+
 def load_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cutoff the next scheduled load will use."""
     use_utc(spark)
@@ -52,13 +60,15 @@ def freshness_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh_ops.freshness(t.log(), t.warehouse())
 
 
-def incremental_load(spark: SparkSession, base_dir: str, load_time: str | None = None) -> DataFrame:
-    """The warehouse after one scheduled load (default: the next daily slot)."""
-    use_utc(spark)
-    t = Tables(spark, base_dir)
-    wh = t.warehouse()
-    load_time = load_time or next_load_time(wh)
-    return wh_ops.incremental(wh, t.log(), t.jobs(), load_time)
+def incremental_load(spark: SparkSession, base_dir: str, load_time: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Run one scheduled load (default: the next daily slot) and return the warehouse after it.
+
+    The new facts are written to ``out_dir``, by default a fresh folder; name
+    the warehouse's own folder to append to it in place with ``append_load``.
+    """
+    return _appended(Tables(spark, base_dir).warehouse(), warehouse_append(spark, base_dir, load_time),
+                     "incremental_load", out_dir)
 
 
 def warehouse_append(spark: SparkSession, base_dir: str, load_time: str | None = None) -> DataFrame:
@@ -72,11 +82,12 @@ def warehouse_append(spark: SparkSession, base_dir: str, load_time: str | None =
 
 
 def restate_facts(spark: SparkSession, base_dir: str, first_date: str | None = None,
-                  load_time: str | None = None) -> DataFrame:
+                  load_time: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The warehouse with whole days recomputed from ``first_date`` on.
 
     By default the restatement starts a few days before the last load, which
-    picks up late events of those days without double counting.
+    picks up late events of those days without double counting.  The recomputed
+    days are written to ``out_dir`` in one job, by default a fresh folder.
     """
     use_utc(spark)
     t = Tables(spark, base_dir)
@@ -86,22 +97,24 @@ def restate_facts(spark: SparkSession, base_dir: str, first_date: str | None = N
         base = (last or dt.datetime(1998, 1, 1)).date()
         first_date = first_date or (base - dt.timedelta(days=RESTATE_LOOKBACK_DAYS)).isoformat()
         load_time = load_time or next_load_time(wh)
-    return wh_ops.restate(wh, t.log(), t.jobs(), first_date, load_time)
+    return _appended(wh_ops.before_date(wh, first_date), wh_ops.restated_facts(t.log(), t.jobs(), first_date, load_time),
+                     "restate_facts", out_dir)
 
 
 def catchup_loads(spark: SparkSession, base_dir: str,
-                  load_times: list[str] | None = None) -> DataFrame:
+                  load_times: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """The warehouse after replaying the daily loads missed since the last one.
 
     Without explicit load times the schedule runs daily from the day after the
-    last load until the first slot after the newest event text in the log.
+    last load until the first slot after the newest event text in the log.  The
+    loads' facts are written to ``out_dir``, by default a fresh folder.
     """
     use_utc(spark)
     t = Tables(spark, base_dir)
     wh, log = t.warehouse(), t.log()
     if load_times is None:
         load_times = wh_ops.daily_schedule(_last_load(wh), wh_ops.newest_ts_text(log))
-    return wh_ops.catchup(wh, log, t.jobs(), load_times)
+    return _appended(wh, wh_ops.catchup(wh, log, t.jobs(), load_times), "catchup_loads", out_dir)
 
 
 def facts_compacted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,4 +203,4 @@ def write_restated(spark: SparkSession, warehouse: DataFrame, log: DataFrame, jo
     """
     use_utc(spark)
     restated = wh_ops.restate(warehouse, log, jobs, first_date, load_time)
-    restated.write.mode("overwrite").partitionBy("dates").parquet(out_path)
+    restated.hint("rebalance", "dates").write.mode("overwrite").partitionBy("dates").parquet(out_path)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOG = "log_tracking"
 MESSAGES = "tracking_messages"
@@ -44,6 +46,16 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, **options) ->
         .options(**options).load()
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table with a known schema; empty if nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 class Tables:
     """The five tables of one deployment, read from a folder of Parquet files."""
 

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators.messages import decode
 from jobpulse.operators.tracking import with_event_time
+from jobpulse.schemas import MESSAGE_SCHEMA
+from jobpulse.sources.tables import read_or_empty
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -33,7 +35,7 @@ Derivation = tuple[str, Callable[[DataFrame], DataFrame]]
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 
@@ -53,32 +55,47 @@ class EventStore:
         self.spark = spark
         self.root = root
         self.derived = list(derived)
-        self._record_schema = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    @staticmethod
+    def _decoded(batch: DataFrame, batch_id: int) -> DataFrame:
+        dec = with_event_time(decode(batch, keep=("topic", "partition", "offset", "timestamp")))
+        return dec.drop("event_micros").withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    @staticmethod
+    def _good(decoded: DataFrame) -> DataFrame:
+        return decoded.where(F.col("reject_reason").isNull()).drop("reject_reason", "event_time")
+
+    @staticmethod
+    def _bad(decoded: DataFrame) -> DataFrame:
+        return decoded.where(F.col("reject_reason").isNotNull()) \
+            .select("topic", "partition", "offset", "timestamp", "reject_reason", "batch_id")
+
+    def _nothing(self) -> DataFrame:
+        """A decoded batch without records: gives every table its schema before the first write."""
+        return self._decoded(self.spark.createDataFrame([], MESSAGE_SCHEMA), 0)
+
     def records(self) -> DataFrame:
-        reader = self.spark.read
-        if self._record_schema is not None:
-            reader = reader.schema(self._record_schema)
-        return reader.parquet(self.path(RECORDS))
+        return read_or_empty(self.spark, self.path(RECORDS), self._good(self._nothing()).schema)
+
+    def quarantine(self) -> DataFrame:
+        """Records that could not be decoded."""
+        return read_or_empty(self.spark, self.path(QUARANTINE), self._bad(self._nothing()).schema)
 
     def table(self, name: str) -> DataFrame:
         """A derived table, without the per-date marker rows."""
-        return self.spark.read.parquet(self.path(name)).where(~F.col(MARKER)).drop(MARKER)
+        empty = dict(self.derived)[name](latest_versions(self._good(self._nothing()).drop("batch_id")))
+        rows = read_or_empty(self.spark, self.path(name), empty.withColumn(MARKER, F.lit(False)).schema)
+        return rows.where(~F.col(MARKER)).drop(MARKER)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: store the batch, then refresh the dates it touched."""
-        dec = decode(batch, keep=("topic", "partition", "offset", "timestamp"))
-        dec = with_event_time(dec).drop("event_micros")
-        dec = dec.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        dec = self._decoded(batch, batch_id).persist()
         try:
-            bad = dec.where(F.col("reject_reason").isNotNull()) \
-                .select("topic", "partition", "offset", "timestamp", "reject_reason", "batch_id")
-            _overwrite_partitions(bad, self.path(QUARANTINE), "batch_id")
-            good = dec.where(F.col("reject_reason").isNull()).drop("reject_reason", "event_time")
-            self._record_schema = good.schema
+            _overwrite_partitions(self._bad(dec), self.path(QUARANTINE), "batch_id")
+            good = self._good(dec)
             _overwrite_partitions(good, self.path(RECORDS), "event_date", "batch_id")
             if self.derived:
                 dates = [r[0] for r in good.select("event_date").distinct().collect()]

@@ -52,7 +52,7 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark):
 
 def test_approx_users_and_quantiles_within_bounds(spark):
     log = Tables(spark, data_dir("sf0.01")).log()
-    ev = tracked_events(log, extra_filter=F.col("uid").isNotNull()) \
+    ev = tracked_events(log, extra_filter=F.col("uid").isNotNull(), more=("uid",)) \
         .withColumn("job_id", F.coalesce("job_id", F.lit(0).cast("bigint")))
     exact = {r[0]: r[1] for r in ev.groupBy("job_id").agg(F.count_distinct("uid")).collect()}
     for r in activity.approx_users_per_job(log).collect():

@@ -25,6 +25,11 @@ CASES = [
     (7, ("{\"create_time\": 5, %s}" % FULL).encode(), "bad_create_time"),
     (8, ("{\"create_time\": \"\", %s}" % FULL).encode(), "bad_create_time"),
     (9, ("{\"create_time\": null, %s}" % FULL).encode(), "bad_create_time"),
+    (10, ("{\"create_time\": \"%s\", %s} tail" % (U, FULL)).encode(), "bad_json"),
+    (11, ("{\"create_time\": \"%s\", %s}{}" % (U, FULL)).encode(), "bad_json"),
+    (12, ("{'create_time': '%s', %s}" % (U, FULL)).encode(), "bad_json"),
+    (13, ("{\"create_time\": \"%s\n\", %s}" % (U, FULL)).encode(), "bad_json"),
+    (14, (" {\"create_time\": \"%s\", %s}\n" % (U, FULL)).encode(), None),
 ]
 
 

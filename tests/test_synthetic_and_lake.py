@@ -55,18 +55,22 @@ def test_facts_from_compacted_lake_equal_facts_from_raw_log(spark, scratch):
     lake.write_compacted(Tables(spark, base).log(), lake_path, os.path.join(scratch, "rejects"))
     from_lake = lake_jobs.facts_from_lake(spark, lake_path, base)
     assert rows_of(from_lake.collect()) == rows_of(core.hourly_facts(spark, base).collect())
-    # No aggregate groups by whole log rows: the de-duplication was skipped.
-    assert not _row_wide_aggregates(from_lake)
-    assert _row_wide_aggregates(core.hourly_facts(spark, base))
+    # The lake holds each row once: the de-duplication by row hash was skipped.
+    assert "_row" not in _plan(from_lake) and "_row" in _plan(core.hourly_facts(spark, base))
 
 
-def _row_wide_aggregates(df):
-    """Aggregates grouping by 20 or more columns (whole log rows) in a plan."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    wide = []
-    for ln in plan.splitlines():
-        if "HashAggregate(keys=[" in ln:
-            keys = ln.split("keys=[", 1)[1].split("], functions", 1)[0]
-            if keys.count(",") >= 19 or "more fields" in keys:
-                wide.append(ln)
-    return wide
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compaction_in_slices_and_again_loses_nothing(spark, scratch):
+    log = Tables(spark, data_dir("odd")).log()
+    once, bad = os.path.join(scratch, "once"), os.path.join(scratch, "once-bad")
+    lake.write_compacted(log, once, bad)
+    parts, parts_bad = os.path.join(scratch, "parts"), os.path.join(scratch, "parts-bad")
+    half = F.pmod(F.xxhash64("id", "ts"), F.lit(2))
+    for part in (0, 1, 1):  # both halves hold rows of most dates; the second is run again
+        lake.write_compacted(log.where(half == part), parts, parts_bad)
+    for a, b in ((once, parts), (bad, parts_bad)):
+        a, b = spark.read.parquet(a), spark.read.parquet(b)
+        assert a.count() == b.count() > 0 and a.exceptAll(b.select(*a.columns)).count() == 0
