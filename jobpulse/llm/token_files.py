@@ -52,6 +52,16 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.lower = _same_in_lower_case(self.tokenizer)
+        self.model = self.tokenizer.model
+        self.letters = self.lower and all(self._by_model(w) == self._by_library([w])[0] for w in (b"internationally", b"zqxjk", b"a"))
+
+    def _by_library(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _by_model(self, word: bytes) -> bytes:
+        """For words of small ASCII letters, which the library's model gets unchanged: a third of the time."""
+        return array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
 
     def _words(self, text: str | None) -> list[bytes]:
         data = (text or "").encode()
@@ -62,8 +72,10 @@ class WordIds(dict):
         """Encode new words; a final stop or comma after a letter is a piece of its own."""
         cut = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
         whole = [*words - cut, *{w[:-1] for w in cut}.difference(words, self), *{w[-1:] for w in cut}.difference(words, self)]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
-        self.update(zip(whole, (array("I", e.ids).tobytes() for e in found)))
+        plain = [w for w in whole if w.isalpha() and w.islower() and w.isascii()] if self.letters else []
+        rest = list(set(whole).difference(plain))
+        self.update(zip(plain, map(self._by_model, plain)))
+        self.update(zip(rest, self._by_library(rest)))
         self.update((w, self[w[:-1]] + self[w[-1:]]) for w in cut)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
