@@ -6,10 +6,11 @@
 The job's result is written to the output folder (Parquet by default) in one
 Spark write; ``--show N`` prints the first rows instead.
 
-Two commands serve a scheduler:
+Three commands serve a scheduler:
 
     python -m jobpulse freshness /data/tables    exits with 0 if the log is newer than the warehouse, else 3
     python -m jobpulse append /data/tables       appends the next load to the tables' `hourly_facts`
+    python -m jobpulse ingest_and_load /data/tables /data/out    exits with 3 if the topic and log hold nothing newer
 """
 
 from __future__ import annotations
@@ -62,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
         warehouse.append_load(spark, t.path(WAREHOUSE), t.log(), t.jobs(), load_time)
         return 0
     result = jobs[args.job](spark, args.base_dir)
+    if args.job == "ingest_and_load" and result.isEmpty():
+        return NOTHING_NEW
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)
     else:

@@ -124,8 +124,9 @@ def heavy_hitter_jobs(log: DataFrame, min_share: float = 0.01, error: float = 0.
     k = int(round(1 / error))
     clicks = tracked_events(log, actions=("click",)).select(_zero("job_id").alias("job_id"))
     parts = clicks.mapInPandas(_summaries(k), "job_id long, count long")
-    merged = parts.groupBy("job_id").agg(F.sum("count").alias("clicks_est"))
-    # The total is a scalar subquery over the same shuffle, which Spark reuses.
+    # The merged summaries are small; stored once, they give the estimates and the total.
+    scratch_root(log.sparkSession)
+    merged = parts.groupBy("job_id").agg(F.sum("count").alias("clicks_est")).checkpoint()
     total = merged.where(F.col("job_id").isNull()).agg(F.max("clicks_est")).scalar()
     est = merged.where(F.col("job_id").isNotNull()).withColumn("total", total)
     share = F.col("clicks_est") / F.col("total")

@@ -31,22 +31,47 @@ def _hourly_clicks(log: DataFrame) -> DataFrame:
                           "event_date", "event_hour").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def click_anomaly_flags(log: DataFrame, days: int = 7, sigmas: float = 3.0) -> DataFrame:
-    """Publisher hours with clicks above the mean + ``sigmas`` sd of the same hour
-    over the previous ``days`` days (days without clicks count as 0)."""
-    c = _hourly_clicks(log)
+def _flagged(hours: DataFrame, days: int, sigmas: float) -> DataFrame:
+    """Add the baseline of each publisher hour's ``clicks`` and whether they are far above it."""
     w = (Window.partitionBy("publisher_id", "event_hour").orderBy(F.unix_date("event_date"))
          .rangeBetween(-days, -1))
     s = F.coalesce(F.sum("clicks").over(w), zero()).cast("double")
     s2 = F.coalesce(F.sum(F.col("clicks") * F.col("clicks")).over(w), zero()).cast("double")
-    out = c.withColumns({"_s": s, "_s2": s2})
+    out = hours.withColumns({"_s": s, "_s2": s2})
     mean = F.col("_s") / days
     var = F.col("_s2") / days - mean * mean
     out = out.withColumns({"baseline_mean": mean,
                            "baseline_sd": F.sqrt(F.greatest(var, F.lit(0.0)))})
-    flagged = F.col("clicks") > F.col("baseline_mean") + sigmas * F.col("baseline_sd")
-    return out.select("publisher_id", "event_date", "event_hour", "clicks", "baseline_mean",
-                      "baseline_sd", flagged.alias("flagged"))
+    return out.withColumn("flagged", F.col("clicks") > F.col("baseline_mean") + sigmas * F.col("baseline_sd"))
+
+
+def click_anomaly_flags(log: DataFrame, days: int = 7, sigmas: float = 3.0) -> DataFrame:
+    """Publisher hours with clicks above the mean + ``sigmas`` sd of the same hour
+    over the previous ``days`` days (days without clicks count as 0)."""
+    return _flagged(_hourly_clicks(log), days, sigmas).select(
+        "publisher_id", "event_date", "event_hour", "clicks", "baseline_mean", "baseline_sd", "flagged")
+
+
+def publisher_quality_score(log: DataFrame, days: int = 7, sigmas: float = 3.0) -> DataFrame:
+    """Conversion rate, unqualified share, share of flagged click hours and a score per publisher.
+
+    The score is the mean of three parts between 0 and 1, each rising as its
+    figure gets better, and null where a figure is.  Counts are taken per hour
+    first, so the flags need no second pass over the log.
+    """
+    ev = tracked_events(log)
+    hours = ev.groupBy(F.coalesce("publisher_id", zero()).alias("publisher_id"), "event_date", "event_hour").agg(
+        *[F.count_if(F.col("custom_track") == a).alias(n) for a, n in
+          (("click", "clicks"), ("conversion", "conversions"), ("qualified", "qualified"), ("unqualified", "unqualified"))])
+    clicked = F.col("clicks") > 0
+    totals = _flagged(hours, days, sigmas).groupBy("publisher_id").agg(
+        *[F.sum(c).alias(c) for c in ("clicks", "conversions", "qualified", "unqualified")],
+        F.avg(F.when(clicked, F.col("flagged").cast("int"))).alias("flagged_share"))
+    rate = F.try_divide("conversions", "clicks")
+    unqualified = F.try_divide(F.col("unqualified"), F.col("qualified") + F.col("unqualified"))
+    return totals.select("publisher_id", rate.alias("conversion_rate"), unqualified.alias("unqualified_share"), "flagged_share").withColumn(
+        "score", (F.col("conversion_rate") / (1 + F.col("conversion_rate")) + (1 - F.col("unqualified_share"))
+                  + (1 - F.col("flagged_share"))) / 3)
 
 
 def click_forecast(log: DataFrame) -> DataFrame:

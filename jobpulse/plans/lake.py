@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import lake as ops
-from jobpulse.operators import synthetic
+from jobpulse.operators import synthetic, text_export
 from jobpulse.plans.core import DEFAULT_LOAD_TIME
 from jobpulse.session import new_scratch_dir, use_utc
-from jobpulse.sources.tables import Tables
+from jobpulse.sources.tables import LOG, Tables, table_path
 
 DEFAULT_SEED = 7
 DEFAULT_START = "2026-01-01 00:00:00"
@@ -31,6 +31,21 @@ def lake_compaction(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return spark.read.parquet(lake)
 
 
+def import_log(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Store the log held by the lines of a text export (``spark.read.text``) and return it.
+
+    ``out_dir`` receives ``log_tracking.parquet`` and, in ``rejects``, the lines
+    that do not fit the log's columns; by default a fresh folder.
+    """
+    spark = lines.sparkSession
+    out = out_dir or new_scratch_dir(spark, "import_log")
+    parsed = text_export.parsed_lines(lines)
+    text_export.unfit_lines(parsed).write.text(os.path.join(out, "rejects"))
+    log, path = text_export.log_rows(parsed), table_path(out, LOG)
+    log.write.parquet(path)
+    return spark.read.schema(log.schema).parquet(path)
+
+
 def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The compacted log: distinct rows with an event time, partitioned by event_date."""
     return spark.read.parquet(lake_dir)

@@ -15,6 +15,12 @@ def click_anomaly_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.click_anomaly_flags(Tables(spark, base_dir).log())
 
 
+def publisher_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A score per publisher from its conversions, rejected applications and suspicious hours."""
+    use_utc(spark)
+    return ops.publisher_quality_score(Tables(spark, base_dir).log())
+
+
 def click_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next day's hourly clicks per publisher."""
     use_utc(spark)

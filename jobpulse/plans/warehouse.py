@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import warehouse as wh_ops
-from jobpulse.schemas import WAREHOUSE_COLUMNS
+from jobpulse.plans.core import DEFAULT_LOAD_TIME
+from jobpulse.plans.streams import stream_ingest
+from jobpulse.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 from jobpulse.session import new_scratch_dir, use_utc
 from jobpulse.sources.sinks import append_jdbc
-from jobpulse.sources.tables import Tables, read_jdbc
+from jobpulse.sources.tables import Tables, read_jdbc, table_format
 
 # How many days before the last load a restatement starts when no date is given.
 RESTATE_LOOKBACK_DAYS = 2
@@ -40,11 +42,16 @@ def next_load_time(warehouse: DataFrame) -> str:
         wh_ops.PY_TS_FORMAT)
 
 
-def _appended(kept: DataFrame, new: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    """Write the new fact rows to a folder (a fresh one by default) and return all rows."""
+def _written(new: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Append the new fact rows to a folder, a fresh one by default, and return what it holds."""
     out = out_dir or new_scratch_dir(new.sparkSession, name)
     new.write.mode("append").parquet(out)
-    return kept.select(*WAREHOUSE_COLUMNS).unionByName(new.sparkSession.read.schema(new.schema).parquet(out))
+    return new.sparkSession.read.schema(new.schema).parquet(out)
+
+
+def _appended(kept: DataFrame, new: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """The kept rows and the new ones, which are written."""
+    return kept.select(*WAREHOUSE_COLUMNS).unionByName(_written(new, name, out_dir))
 
 
 def load_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,6 +88,23 @@ def warehouse_append(spark: SparkSession, base_dir: str, load_time: str | None =
     return facts_ops.to_warehouse_types(new)
 
 
+def ingest_and_load(spark: SparkSession, base_dir: str, load_time: str = DEFAULT_LOAD_TIME,
+                    work_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """One whole scheduled run: topic into the log, freshness check, load. Returns the appended rows.
+
+    ``work_dir`` keeps the stream's state, the log after ingestion and the
+    quarantined records.  The new facts are appended to ``out_dir``, by default a
+    fresh folder; without newer data nothing is written and no row returned.
+    """
+    t = Tables(spark, base_dir)
+    log = stream_ingest(spark, base_dir, work_dir)
+    check = wh_ops.freshness(log, t.warehouse()).first()
+    if not check["has_new_data"]:
+        return spark.createDataFrame([], WAREHOUSE_SCHEMA)
+    new = facts_ops.to_warehouse_types(facts_ops.build_hourly_facts(log, t.jobs(), load_time, check["cutoff"]).facts)
+    return _written(new, "ingest_and_load", out_dir).where(F.col("latest_update_time") == F.lit(load_time).cast("timestamp"))
+
+
 def restate_facts(spark: SparkSession, base_dir: str, first_date: str | None = None,
                   load_time: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The warehouse with whole days recomputed from ``first_date`` on.
@@ -134,17 +158,17 @@ def reconcile_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def append_load(spark: SparkSession, warehouse_path: str, log: DataFrame, jobs: DataFrame,
                 load_time: str) -> str:
-    """Run one scheduled load against a Parquet warehouse folder and append to it.
+    """Run one scheduled load against a warehouse folder and append to it.
 
     Existing files are never touched: the new facts are added as new files in
     one Spark write, so a failed run leaves the folder as it was.
     Returns the cutoff that was used.
     """
     use_utc(spark)
-    wh = spark.read.parquet(warehouse_path)
-    cutoff = wh_ops.cutoff_text(wh)
+    fmt = table_format(spark)
+    cutoff = wh_ops.cutoff_text(spark.read.format(fmt).load(warehouse_path))
     new = facts_ops.build_hourly_facts(log, jobs, load_time, cutoff).facts
-    facts_ops.to_warehouse_types(new).write.mode("append").parquet(warehouse_path)
+    facts_ops.to_warehouse_types(new).write.format(fmt).mode("append").save(warehouse_path)
     return cutoff
 
 

@@ -1,9 +1,9 @@
 """Readers for the log (lake), topic records, dimensions and warehouse.
 
-Every table is a Parquet dataset by default; other formats (a Cassandra or
-JDBC connector, for example) are reached through ``read_source`` with the
-format name and options, and must yield the same columns.  Scans are lazy, so
-Catalyst prunes columns and pushes filters into the Parquet reader.
+Every table is a Parquet dataset by default.  The session's
+``spark.jobpulse.tableFormat`` names another file format, such as ``orc``, which
+must yield the same columns.  Scans are lazy, so Catalyst prunes columns and
+pushes filters into the file reader.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FORMAT_KEY = "spark.jobpulse.tableFormat"
 LOG = "log_tracking"
 MESSAGES = "tracking_messages"
 JOBS = "job"
@@ -21,22 +22,18 @@ PUBLISHERS = "master_publisher"
 WAREHOUSE = "hourly_facts"
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Path of a named table inside a folder of Parquet tables."""
-    return os.path.join(base_dir, f"{name}.parquet")
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path of a named table inside a folder of tables."""
+    return os.path.join(base_dir, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+def table_format(spark: SparkSession) -> str:
+    return spark.conf.get(FORMAT_KEY, "parquet")
 
 
-def read_source(spark: SparkSession, fmt: str, path: str | None = None,
-                schema=None, **options) -> DataFrame:
-    """Generic reader: ``fmt`` is any Spark data source (parquet, jdbc, ...)."""
-    reader = spark.read.format(fmt).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path) if path else reader.load()
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    fmt = table_format(spark)
+    return spark.read.format(fmt).load(table_path(base_dir, name, fmt))
 
 
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, **options) -> DataFrame:
@@ -57,7 +54,7 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 class Tables:
-    """The five tables of one deployment, read from a folder of Parquet files."""
+    """The five tables of one deployment, read from a folder of files."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -79,4 +76,4 @@ class Tables:
         return read_table(self.spark, self.base_dir, WAREHOUSE)
 
     def path(self, name: str) -> str:
-        return table_path(self.base_dir, name)
+        return table_path(self.base_dir, name, table_format(self.spark))
