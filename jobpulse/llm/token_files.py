@@ -14,6 +14,7 @@ complete, so retries and lost executors leave no half file in the list.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -23,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobpulse.llm.common import read_documents, small_batches, stored
+from jobpulse.llm.token_counts import byte_letters
 from jobpulse.session import new_scratch_dir
 
 END_ID = 2
@@ -39,62 +42,71 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("unpacked", "<u4"), ("checksum", "<u4")])
 #: Words whose ids a worker remembers (about 200 MB); it starts afresh beyond.
 REMEMBERED_WORDS = 1_000_000
+#: Texts are encoded together up to this size.
+BATCH_BYTES = 32 << 20
+
+#: Small letters of Latin-1, and ASCII symbols; an apostrophe may belong to the letters after it.
+LATIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+SYMBOLS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
+PLAIN_WORD = re.compile(f"[{LATIN_LETTERS}]+").fullmatch
+LETTER_AND_SYMBOL = f"([{LATIN_LETTERS}])([{re.escape(SYMBOLS)}])"
+BYTE_LETTERS = dict(enumerate(byte_letters()))
 
 
 class WordIds(dict):
-    """The ids of each word, as bytes, by the tokenizers library.
+    """The ids of each word, packed, by the tokenizers library.
 
     White space ends every token of this kind of vocabulary, so a text's ids are
-    those of its words, and each word is encoded once per worker.
+    those of its words. The words of a whole batch are numbered first, and each
+    is looked up, or encoded, once.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.lower = _same_in_lower_case(self.tokenizer)
         self.model = self.tokenizer.model
-        self.letters = self.lower and all(self._by_model(w) == self._by_library([w])[0] for w in (b"internationally", b"zqxjk", b"a"))
-
-    def _by_library(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def _by_model(self, word: bytes) -> bytes:
-        """For words of small ASCII letters, which the library's model gets unchanged: a third of the time."""
-        return array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
-
-    def _words(self, text: str | None) -> list[bytes]:
-        data = (text or "").encode()
-        # The strings of special tokens are matched as they stand.
-        return (data.lower() if self.lower and b"<|" not in data else data).split()
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; a final stop or comma after a letter is a piece of its own."""
-        cut = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
-        whole = [*words - cut, *{w[:-1] for w in cut}.difference(words, self), *{w[-1:] for w in cut}.difference(words, self)]
-        plain = [w for w in whole if w.isalpha() and w.islower() and w.isascii()] if self.letters else []
-        rest = list(set(whole).difference(plain))
+        same = lambda text, *parts: self._by_library([text])[0] == b"".join(self._by_library(list(parts)))
+        capitals = "A B C D E F G H I J K L M N O P Q R S T U V W X Y Z"
+        self.lower = same(capitals, capitals.lower())
+        self.symbols_apart = all(same(f"ab{c}cd", "ab", f"{c}cd") for c in SYMBOLS)
+        self.letters = all(self._by_model(w) == self._by_library([w])[0] for w in ("internationally", "zqxjk", "a", LATIN_LETTERS))
+
+    def _by_library(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _by_model(self, word: str) -> bytes:
+        """For words of small Latin letters, which need no normalizing: a third of the library's time."""
+        return array("I", [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if PLAIN_WORD(w)] if self.letters else []
+        rest = list(set(words).difference(plain))
         self.update(zip(plain, map(self._by_model, plain)))
         self.update(zip(rest, self._by_library(rest)))
-        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in cut)
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The packed ids of each text of a batch."""
-        words = list(map(self._words, texts))
-        every = set().union(*words)
-        new = every.difference(self)
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        known = pc.ascii_lower(texts) if self.lower else texts
+        if self.symbols_apart:  # fewer different words: those before a stop or comma are the same as elsewhere
+            known = pc.replace_substring_regex(known, LETTER_AND_SYMBOL, r"\1 \2")
+        # The strings of special tokens are matched as they stand.
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, known))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The packed ids of each text."""
+        words = self._words(texts)
+        numbered = words.flatten().dictionary_encode()
+        every = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in every if w not in self]
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
             new = every
         self._learn(new)
-        for own in words:
-            yield b"".join(map(self.__getitem__, own))
-
-
-def _same_in_lower_case(tokenizer: Tokenizer) -> bool:
-    """Whether ASCII capitals make no difference to the vocabulary."""
-    letters = "A B C D E F G H I J K L M N O P Q R S T U V W X Y Z"
-    return tokenizer.encode(letters).ids == tokenizer.encode(letters.lower()).ids
+        ids = pa.array(map(self.__getitem__, every), pa.large_binary(), size=len(every)).take(numbered.indices)
+        starts = np.frombuffer(ids.buffers()[1], dtype="<i8", count=len(ids) + 1)[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        data = ids.buffers()[2]
+        for start, end in zip(starts, starts[1:]):
+            yield data[start:end].to_pybytes() if end > start else b""
 
 
 @lru_cache(maxsize=1)
@@ -162,20 +174,35 @@ class TokenFile:
         return np.frombuffer(data, dtype="<u4")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of about `BATCH_BYTES`."""
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.nbytes
+        if size >= BATCH_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _write_partition(tokenizer, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = _word_ids(tokenizer.value), struct.pack("<I", END_ID)
         span = [None, None]
 
-        def documents(batch):
-            while batch is not None:
-                ids = batch.column(0).to_pylist()
-                for doc_id, data in zip(ids, words.encode(batch.column(1).to_pylist())):
+        def documents(table):
+            while table is not None:
+                ids = table.column(0).to_pylist()
+                for doc_id, data in zip(ids, words.encode(table.column(1).combine_chunks())):
                     span[1] = doc_id
                     yield doc_id, data + end
-                batch = next(batches, None)
+                table = next(tables, None)
 
-        first = next((b for b in batches if b.num_rows), None)
+        tables = _gathered(batches)
+        first = next(tables, None)
         if first is None:
             return
         span[0] = first.column(0)[0].as_py()
