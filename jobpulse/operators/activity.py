@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
-SESSION_BUCKET_MICROS = 3_600 * 1_000_000
+SESSION_BUCKET_MICROS = 5 * 60 * 1_000_000
 
 
 def _zero(c: str):
@@ -141,11 +141,11 @@ def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
     """Sessions per user: a new one starts after more than ``gap`` of inactivity.
 
     Ordering all of a user's events in one task would put a hot user on one
-    executor, so events are ordered within (user, hour bucket) only.  Two small
+    executor, so events are ordered within a user's short time buckets only.  Two small
     per-bucket summaries carry what crosses bucket edges: the previous bucket's
     last event time (does the bucket's first event start a session?) and the
     latest session start so far (which session do a bucket's leading events
-    continue?).  The summaries have one row per active user-hour.
+    continue?).  The summaries have one row per bucket in which a user is active.
     """
     rows = timed_rows(log, extra_filter=F.col("uid").isNotNull(), more=("uid",))
     ev = rows.select("uid", "event_micros", "event_time", "custom_track",

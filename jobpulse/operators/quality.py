@@ -19,8 +19,6 @@ from jobpulse.operators.tracking import (is_tracked, timed_rows, tracked_events,
                                          with_event_time)
 from jobpulse.schemas import LOG_COLUMNS
 
-VALIDATION_REASONS = ["bad_create_time", "missing_ts", "bad_ts", "unknown_action"]
-
 
 def validation_reason(log: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing check of a row, null when it passes."""

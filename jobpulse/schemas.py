@@ -54,25 +54,8 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-JOB_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType(), False),
-    T.StructField("company_id", T.LongType()),
-    T.StructField("group_id", T.StringType()),
-    T.StructField("campaign_id", T.LongType()),
-    T.StructField("title", T.StringType()),
-])
-
-PUBLISHER_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType(), False),
-    T.StructField("publisher_name", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("created_at", T.TimestampType()),
-])
-
 # The grain of the hourly facts.
 FACT_KEYS = ["job_id", "dates", "hours", "publisher_id", "campaign_id", "group_id"]
-METRIC_COLUMNS = ["disqualified_application", "qualified_application", "conversion",
-                  "clicks", "bid_set", "spend_hour"]
 
 # Fact rows as a load produces them (counts as bigint).
 FACT_COLUMNS = ["job_id", "dates", "hours", "publisher_id", "company_id", "campaign_id",

@@ -1,4 +1,4 @@
-"""Writers: topic messages, quarantine tables and partitioned lake tables."""
+"""Writers: topic messages and JDBC tables."""
 
 from __future__ import annotations
 
@@ -18,11 +18,6 @@ def write_topic_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, *
      .options(**options).save())
 
 
-def write_partitioned(df: DataFrame, path: str, *cols: str, mode: str = "overwrite") -> None:
-    """Write a table partitioned by ``cols`` in one job."""
-    df.write.mode(mode).partitionBy(*cols).parquet(path)
-
-
 def append_jdbc(df: DataFrame, url: str, table: str, **options) -> None:
     """Append rows to a JDBC table (the driver jar must be on the classpath)."""
     df.write.format("jdbc").option("url", url).option("dbtable", table).options(**options) \
