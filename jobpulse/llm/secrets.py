@@ -1,10 +1,11 @@
 """Find credentials in texts, also under layers of encoding.
 
-The plain text is scanned first. Then URL escapes, Unicode escapes and base64
-runs (with what is compressed inside them) are replaced by what they stand for,
-which gives the next layer; it is scanned and unwrapped in turn, until a layer
-holds nothing encoded or has been seen before. Spans found in a layer are mapped
-back to the characters of the original text that they came from.
+The plain text is scanned first. Then URL and Unicode escapes are replaced by
+what they stand for, which gives the next layer; it is scanned and unwrapped in
+turn, until a layer holds nothing encoded or has been seen before. Base64 runs
+(with what is compressed inside them) wait until no escapes are left, as escapes
+may stand for some of their characters. Spans found in a layer are mapped back
+to the characters of the original text that they came from.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import lzma
 import re
 import zlib
 from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import zstandard
@@ -32,10 +34,18 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Stems of the names in ASSIGN; most texts hold none and skip that pattern.
 STEMS = ("passw", "secret", "token", "api")
 
-ENCODED = re.compile(r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-f]{4})+)"
-                     r"|(?<![A-Za-z0-9+/_-])(?P<base64>[A-Za-z0-9+/_-]{16,}={0,2})")
+ESCAPES = re.compile(r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-f]{4})+)")
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run that an escape follows: the escape may belong to it or not, so both are tried.
+BEFORE_ESCAPE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4})")
 #: A packed value that grows beyond this is left packed, against archives made to exhaust memory.
 UNPACKED_BYTES = 64 << 20
+#: Encoded bytes unpacked at once; few, as some formats make a thousand times as many of them.
+STEP = 64
+UNPACK_ERRORS = (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError, zstandard.ZstdError)
+OPENERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x9c", zlib.decompressobj),
+           (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\0", lzma.LZMADecompressor),
+           (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()))
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -51,54 +61,98 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _unpacked(data: bytes) -> bytes:
-    """What is compressed in `data`, or `data` itself."""
-    openers = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x9c", zlib.decompressobj),
-               (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\0", lzma.LZMADecompressor))
+def _opened(chunks: Iterable[bytes], new: Callable) -> Iterator[bytes]:
+    """The compressed stream in `chunks`, and streams that follow it, unpacked.
+
+    Raises EOFError after the last bytes if the first stream is cut short.
+    """
+    stream, whole = new(), False
+    for chunk in chunks:
+        for at in range(0, len(chunk), STEP):
+            data = chunk[at:at + STEP]
+            while data:
+                try:
+                    yield stream.decompress(data)
+                except UNPACK_ERRORS:
+                    if whole:  # what follows the stream is something else
+                        return
+                    raise
+                if not stream.eof:
+                    break
+                data, stream, whole = stream.unused_data, new(), True
+    if not whole:
+        raise EOFError("the stream is cut short")
+
+
+def _unpacked(data: bytes) -> tuple[bytes, set[int]]:
+    """What is compressed in `data`, or `data` itself if nothing is or it grows too large.
+
+    A stream that is cut short stays packed too; the kinds of credentials in
+    what can be read of it come second.
+    """
+    new = next((o for magic, o in OPENERS if data.startswith(magic)), None)
+    if new is None:
+        return data, set()
+    parts, size = [], 0
     try:
-        if data.startswith(b"\x28\xb5\x2f\xfd"):
-            with zstandard.ZstdDecompressor().stream_reader(data) as reader:
-                out = reader.read(UNPACKED_BYTES + 1)
-        else:
-            opener = next((o for magic, o in openers if data.startswith(magic)), None)
-            if opener is None:
-                return data
-            out = opener().decompress(data, UNPACKED_BYTES + 1)
-    except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError, zstandard.ZstdError):
-        return data
-    return data if len(out) > UNPACKED_BYTES else out
+        for part in _opened([data], new):
+            parts.append(part)
+            size += len(part)
+            if size > UNPACKED_BYTES:
+                return data, set()
+    except UNPACK_ERRORS:
+        return data, {kind for _, kind, _ in plain_spans(b"".join(parts).decode(errors="replace"))}
+    return b"".join(parts), set()
+
 
+def _is_text(text: str) -> bool:
+    return all(c.isprintable() or c.isspace() for c in text)
 
-def _decoded(match: re.Match) -> tuple[str, int, int] | None:
+
+def _unescaped(match: re.Match) -> tuple[str, int, int] | None:
     """A piece's plain text, and how many of its characters stand for how many encoded ones."""
     piece = match[0]
     try:
         if match["url"]:
             text = bytes.fromhex(piece.replace("%", "")).decode()
-            return text, *((1, 3) if text.isascii() else (len(text), len(piece)))
-        if match["unicode"]:
+            ratio = (1, 3) if text.isascii() else (len(text), len(piece))
+        else:
             text = bytes.fromhex(piece.replace("\\u", "")).decode("utf-16-be")
-            return text, *((1, 6) if 6 * len(text) == len(piece) else (len(text), len(piece)))
-        body = piece.rstrip("=").replace("-", "+").replace("_", "/")
+            ratio = (1, 6) if 6 * len(text) == len(piece) else (len(text), len(piece))
+    except ValueError:
+        return None
+    return (text, *ratio) if _is_text(text) else None
+
+
+def _decoded(match: re.Match) -> tuple[tuple[str, int, int] | None, set[int]]:
+    """As `_unescaped`, for a base64 run; and the kinds of credentials in a packed value that stays as it is."""
+    piece = match[0]
+    body = piece.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-        out = _unpacked(data)
+    except binascii.Error:
+        return None, set()
+    out, kinds = _unpacked(data)
+    try:
         text = out.decode()
-    except (UnicodeDecodeError, binascii.Error, ValueError):
-        return None
-    if not all(c.isprintable() or c.isspace() for c in text):
-        return None
-    return text, *((3, 4) if out is data and text.isascii() else (max(1, len(text)), len(piece)))
+    except UnicodeDecodeError:
+        return None, kinds
+    if kinds or not _is_text(text):
+        return None, kinds
+    return (text, *((3, 4) if out is data and text.isascii() else (max(1, len(text)), len(piece)))), kinds
 
 
 class Layer:
-    """A text made from another by decoding pieces of it."""
+    """A text made from another by decoding the pieces of it that match a pattern."""
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, pattern: re.Pattern):
         parts, at, length = [], 0, 0
         self.starts: list[int] = []  # of each decoded piece in this layer
         self.pieces: list[tuple[int, int, int, int, int]] = []  # its end here; its source's start, end; the ratio
-        for m in ENCODED.finditer(source):
-            found = _decoded(m)
+        self.packed: list[Span] = []  # credentials in packed values that stay, as spans of the source
+        for m in pattern.finditer(source):
+            found, kinds = (_unescaped(m), ()) if pattern is ESCAPES else _decoded(m)
+            self.packed += [(m.start(), kind, m.end()) for kind in sorted(kinds)]
             if found is None:
                 continue
             text, here, there = found
@@ -123,6 +177,14 @@ class Layer:
         return at(start, False), at(end - 1, True)
 
 
+def _layers(text: str) -> list[Layer]:
+    """What `text` may stand for, the likeliest last."""
+    escapes = Layer(text, ESCAPES)
+    if not escapes.pieces:
+        return [Layer(text, BASE64)]
+    return [Layer(text, BASE64), escapes] if BEFORE_ESCAPE.search(text) else [escapes]
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, layer) of every credential; layer 0 is the plain text.
 
@@ -131,19 +193,23 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """
     text = text or ""
     spans = {s: 0 for s in plain_spans(text)}
-    layers, seen = [], {text}
-    while ENCODED.search(text):
-        layer = Layer(text)
-        text = layer.text
-        if text in seen:
-            break
-        seen.add(text)
-        layers.append(layer)
-        for start, kind, end in plain_spans(text):
+
+    def add(found: list[Span], layers: tuple[Layer, ...], depth: int) -> None:
+        for start, kind, end in found:
             for below in reversed(layers):
                 start, end = below.source_span(start, end)
             if not any(k == kind and s <= start and end <= e for s, k, e in spans):
-                spans[start, kind, end] = len(layers)
+                spans[start, kind, end] = depth
+
+    waiting, seen = [(layer,) for layer in _layers(text)], {text}
+    while waiting:
+        layers = waiting.pop()
+        top = layers[-1]
+        add(top.packed, layers[:-1], len(layers))
+        if top.text not in seen:
+            seen.add(top.text)
+            add(plain_spans(top.text), layers, len(layers))
+            waiting += [(*layers, layer) for layer in _layers(top.text)]
     return [(KINDS[kind], start, end, spans[start, kind, end]) for start, kind, end in sorted(spans)]
 
 
