@@ -13,11 +13,14 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import lzma
 import re
+import string
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 import zstandard
@@ -38,13 +41,17 @@ ESCAPES = re.compile(r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 #: A run that an escape follows: the escape may belong to it or not, so both are tried.
 BEFORE_ESCAPE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4})")
-#: A packed value that grows beyond this is left packed, against archives made to exhaust memory.
+#: A packed value that grows beyond this is scanned piece by piece as it unpacks, not held whole.
 UNPACKED_BYTES = 64 << 20
+#: Characters of such a piece, and how many of them the next piece repeats.
+PIECE, REPEATED = 16 << 20, 1 << 20
+#: What encoded runs are made of.
+RUN_CHARACTERS = string.ascii_letters + string.digits + "+/=_%\\-"
 #: Encoded bytes unpacked at once; few, as some formats make a thousand times as many of them.
 STEP = 64
-UNPACK_ERRORS = (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError, zstandard.ZstdError)
-OPENERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x9c", zlib.decompressobj),
-           (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\0", lzma.LZMADecompressor),
+UNPACK_ERRORS = (zlib.error, OSError, EOFError, ValueError, RecursionError, lzma.LZMAError, zstandard.ZstdError)
+OPENERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x\x01", zlib.decompressobj), (b"x\x5e", zlib.decompressobj),
+           (b"x\x9c", zlib.decompressobj), (b"x\xda", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\0", lzma.LZMADecompressor),
            (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()))
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -84,24 +91,84 @@ def _opened(chunks: Iterable[bytes], new: Callable) -> Iterator[bytes]:
         raise EOFError("the stream is cut short")
 
 
+def _opener(head: bytes) -> Callable | None:
+    """What unpacks a stream that starts with `head`; None for other data, also text that starts like a stream."""
+    new = next((o for magic, o in OPENERS if head.startswith(magic)), None)
+    try:
+        return None if new is None or _is_text(codecs.getincrementaldecoder("utf-8")().decode(head)) else new
+    except UnicodeDecodeError:
+        return new
+
+
+def _opened_fully(data: bytes) -> Iterator[bytes]:
+    """`data` without any of the compressed streams around it, one in the other."""
+    chunks, seen = iter([data]), set()
+    while True:
+        head = b""
+        try:
+            while len(head) < 1024:
+                head += next(chunks)
+        except StopIteration:
+            pass
+        except UNPACK_ERRORS:
+            yield head
+            raise
+        chunks = chain([head], chunks)
+        new = _opener(head)
+        if new is None:
+            yield from chunks
+            return
+        if head in seen:
+            raise ValueError("the stream holds itself")
+        seen.add(head)
+        chunks = _opened(chunks, new)
+
+
+def _kinds_within(chunks: Iterable[bytes]) -> set[int]:
+    """Kinds of credentials in a text that is read piece by piece.
+
+    A piece repeats the end of the one before, and all of an encoded run that
+    goes on, unless the run fills the whole piece.
+    """
+    decoder, kinds = codecs.getincrementaldecoder("utf-8")("replace"), set()
+    parts, new = [], 0
+
+    def scanned() -> str:
+        text = "".join(parts)
+        kinds.update(KINDS.index(kind) for kind, *_ in find_secrets(text))
+        return text
+
+    try:
+        for chunk in chunks:
+            parts.append(decoder.decode(chunk))
+            new += len(parts[-1])
+            if new >= PIECE:
+                text = scanned()
+                run = len(text) - len(text.rstrip(RUN_CHARACTERS))
+                parts, new = [text[-(run if REPEATED < run < len(text) else REPEATED):]], 0
+    except UNPACK_ERRORS:  # what came before the damage counts
+        pass
+    scanned()
+    return kinds
+
+
 def _unpacked(data: bytes) -> tuple[bytes, set[int]]:
-    """What is compressed in `data`, or `data` itself if nothing is or it grows too large.
+    """What is compressed in `data`, or `data` itself if nothing is.
 
-    A stream that is cut short stays packed too; the kinds of credentials in
-    what can be read of it come second.
+    A stream that is cut short or grows too large stays packed; the kinds of
+    credentials in what can be read of it come second.
     """
-    new = next((o for magic, o in OPENERS if data.startswith(magic)), None)
-    if new is None:
+    if _opener(data[:1024]) is None:
         return data, set()
-    parts, size = [], 0
+    parts, size, chunks = [], 0, _opened_fully(data)
     try:
-        for part in _opened([data], new):
+        for part in chunks:
             parts.append(part)
             size += len(part)
             if size > UNPACKED_BYTES:
-                return data, set()
+                return data, _kinds_within(chain(parts, chunks))
     except UNPACK_ERRORS:
-        return data, {kind for _, kind, _ in plain_spans(b"".join(parts).decode(errors="replace"))}
+        return data, _kinds_within(parts)
     return b"".join(parts), set()
 
 
