@@ -3,7 +3,7 @@
 The test items form a BM25 inverted index. Every document is cut into
 overlapping passages, each passage is a query, and every item whose score
 reaches a share of the item's own full score is retrieved; its question and its
-answer are then looked up word for word.
+answer are then looked up word for word, where a changed word costs one word.
 
 Retrieval follows block-max WAND: each term's postings are cut into blocks with
 the block's highest weight. The sum of these bounds over a passage's terms tells
@@ -28,8 +28,9 @@ from jobpulse.sources.tables import read_table
 
 STRIDE = 64  # words; a passage is two strides long, so any 64 words lie whole in one passage
 THRESHOLD = 0.6  # share of an item's own score
-OVERLAP = 0.8  # share of five-word shingles, of the question and of the answer
+OVERLAP = 0.8  # share of the question and of the answer, in words or five-word shingles
 SHINGLE_WORDS = 5
+EDITED_WORDS = 8  # an item of so many words counts as held if one of them differs, however short its answer
 BLOCK_ITEMS = 8
 K1, B = 1.2, 0.75
 ITEMS_PER_INDEX = 20_000  # an index of so many items is a few tens of MB; more items make more indexes
@@ -47,11 +48,51 @@ def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set()
 
 
+def _edits(part: list[bytes], passage: list[bytes]) -> int:
+    """The fewest words to change, add or drop that make `part` a stretch of the passage.
+
+    All rows of the table of distances are kept as bits of one number (Myers, 1999).
+    """
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last = (1 << len(part)) - 1, 1 << len(part) >> 1
+    up, down, edits = every, 0, len(part)
+    least = edits
+    for word in passage:
+        same = places.get(word, 0)
+        across = ((same & up) + up ^ up) | same
+        more, fewer = down | ~(across | up) & every, up & across
+        edits += bool(more & last) - bool(fewer & last)
+        least = min(least, edits)
+        same |= down
+        more, fewer = more << 1, fewer << 1
+        up, down = (fewer | ~(same | more)) & every, more & same & every
+    return least
+
+
 def _held(part: list[bytes], passage: list[bytes]) -> float:
-    """Share of the part's shingles that the passage holds; 1 for an empty part."""
+    """Share of the part that the passage holds, by shingles or by words, whichever is more; 1 for an empty part.
+
+    Shingles find a part in pieces; words find it with single words changed,
+    each of which may break five shingles.
+    """
     want = _shingles(part)
+    if not want:
+        return 1.0
     n = min(SHINGLE_WORDS, len(part))
-    return len(want & {tuple(passage[i:i + n]) for i in range(len(passage) - n + 1)}) / len(want) if want else 1.0
+    whole = len(want & {tuple(passage[i:i + n]) for i in range(len(passage) - n + 1)}) / len(want)
+    return whole if whole == 1 else max(whole, 1 - _edits(part, passage) / len(part))
+
+
+def _holds(item: list[bytes], passage: list[bytes], overlap: float) -> tuple[bool, float, float]:
+    """Whether the passage holds the item, and the shares of its question and its answer."""
+    cut = len(item) - len(item) // 3
+    question, answer = _held(item[:cut], passage), _held(item[cut:], passage)
+    held = min(question, answer) >= overlap
+    if not held and len(item) >= EDITED_WORDS and 1 - 1 / len(item) >= overlap:
+        held = max(question, answer) == 1 and _edits(item, passage) <= 1
+    return held, question, answer
 
 
 class ItemIndex:
@@ -145,10 +186,9 @@ def _matches(index: ItemIndex, threshold: float, overlap: float, id_type: pa.Dat
             d = int(np.searchsorted(first, q, side="right")) - 1
             at = (q - int(first[d])) * STRIDE
             passage, item = words[d][at:at + 2 * STRIDE], index.pieces[piece]
-            cut = len(item) - len(item) // 3
-            question, answer = _held(item[:cut], passage), _held(item[cut:], passage)
+            held, question, answer = _holds(item, passage, overlap)
             key = (d, index.ids[piece])
-            if min(question, answer) >= overlap and (key not in best or (-score, at) < (-best[key][0], best[key][3])):
+            if held and (key not in best or (-score, at) < (-best[key][0], best[key][3])):
                 best[key] = (score, question, answer, at)
         for (d, item), found in best.items():
             yield (ids[d], item, *found)

@@ -30,6 +30,34 @@ def test_search_equals_scoring_every_item():
         assert got == want and want
 
 
+def test_edits_equal_the_whole_table():
+    rng = random.Random(5)
+    for _ in range(500):
+        part, passage = ([rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randrange(lo, 12))] for lo in (1, 0))
+        row = [0] * (len(passage) + 1)
+        for i, w in enumerate(part):
+            new = [i + 1]
+            for j, v in enumerate(passage):
+                new.append(min(row[j] + (w != v), row[j + 1] + 1, new[j] + 1))
+            row = new
+        assert dc._edits(part, passage) == min(row)
+
+
+def test_finds_items_with_one_changed_word(spark):
+    rng = random.Random(6)
+    items = [(i, sentence(rng, n)) for i, n in enumerate([8, 12, 15, 22, 40, 59])]
+    rows = []
+    for i, text in items:
+        for at in range(len(text.split())):
+            words = text.split()
+            words[at] = "changed"
+            rows.append((len(rows), f"{sentence(rng, 70)} {' '.join(words)} {sentence(rng, 30)}", i))
+    half = [(1000 + i, text[:len(text) * 6 // 10] + " " + sentence(rng, 40)) for i, text in items]  # questions without answers
+    docs = spark.createDataFrame([r[:2] for r in rows] + half, "doc_id long, text string")
+    got = dc.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(d, i) for d, _, i in rows]
+
+
 def test_finds_leaks_and_leaves_clean_documents(spark):
     rng = random.Random(9)
     items = [(i, sentence(rng, n) + ".") for i, n in enumerate([12, 20, 40, 64, 150, 30])] + [(6, None), (7, "")]
