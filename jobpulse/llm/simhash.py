@@ -88,11 +88,13 @@ def _forest(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
         label = new
 
 
-def _links(bucket: np.ndarray, side: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _links(bucket: np.ndarray, side: np.ndarray, prints: np.ndarray, max_bits: int,
+           most_held: int = 2_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Links that span the same components as all close pairs within the buckets.
 
     Rows of a bucket stand together. A bucket made of two blocks (sides 1 and
-    2) compares rows of different sides only.
+    2) compares rows of different sides only. More than `most_held` links are
+    replaced by a spanning forest of them before the search goes on.
     """
     table = [np.bitwise_count(prints ^ p).astype(np.int8) for p in PIVOTS]
     left, right, held = [], [], 0
@@ -109,10 +111,10 @@ def _links(bucket: np.ndarray, side: np.ndarray, prints: np.ndarray, max_bits: i
         left.append(i)
         right.append(i + step)
         held += len(i)
-        if held > 2_000_000:
+        if held > most_held:
             root = _forest(np.concatenate(left), np.concatenate(right), len(prints))
             i = np.flatnonzero(root != np.arange(len(prints)))
-            left, right, held = [root[i]], [i], 0
+            left, right, held = [root[i]], [i], len(i)
     if not held:
         return prints[:0], prints[:0]
     root = _forest(np.concatenate(left), np.concatenate(right), len(prints))

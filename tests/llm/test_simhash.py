@@ -61,6 +61,13 @@ def test_links_span_all_close_pairs(spark, block_rows):
     assert sorted(got.values()) == sorted(want.values())
 
 
+@pytest.mark.parametrize("most_held", [0, 3, 100])
+def test_links_stay_when_they_are_thinned_out(most_held):
+    prints = np.array([0, 1, 3, 7, 2**40, 2**40 + 1], dtype=np.uint64)
+    a, b = simhash._links(np.zeros(6, dtype=int), np.zeros(6, dtype=int), prints, 4, most_held)
+    assert sorted(zip(a.tolist(), b.tolist())) == [(0, int(p)) for p in prints[1:]]
+
+
 def test_groups_of_documents(spark):
     rng = random.Random(8)
     base = [" ".join(rng.choice("abcdefghij") + str(rng.randrange(90)) for _ in range(300)) for _ in range(6)]
