@@ -1,7 +1,8 @@
 """Put documents into shards in one random order, in two passes.
 
-The first pass scatters the rows into buckets by a seeded hash, each small
-enough for a task's memory. The second loads a bucket, shuffles it (Fisher and
+The first pass scatters the rows into buckets by a seeded hash of the whole row,
+each small enough for a task's memory; rows that are repeated very often are
+numbered first, so that they scatter too. The second loads a bucket, shuffles it (Fisher and
 Yates) and writes it. The buckets in turn make one random order of all rows,
 which is cut into shards of equal row counts, at most one apart.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute  # used through pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -23,6 +24,23 @@ BUCKET_BYTES = 32 << 20
 SEED = 41
 
 
+def _numbered(docs: DataFrame, bucket: str, buckets: int, size: Column, seed: int, bucket_bytes: int) -> DataFrame:
+    """`docs` with the column `bucket`, which depends on a row's values, and for frequent rows on a number too."""
+    # Maps have no hash; rows that differ in nothing else share a bucket.
+    values = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    code = F.xxhash64(F.lit(seed), *values)
+    often = docs.groupBy(code.alias("code")).agg(F.sum(size).alias("bytes"), F.count("*").alias("n"))
+    often = [r.code for r in often.where((F.col("n") > 1) & (F.col("bytes") > bucket_bytes // 4)).select("code").collect()]
+    if buckets == 1 or not often:
+        return docs.withColumn(bucket, F.pmod(code, F.lit(buckets)))
+    # Equal rows are counted, which leaves few of them to move, and then made again with numbers.
+    count, number = free_name(docs, "copies"), free_name(docs, "number")
+    again = (docs.where(code.isin(often)).groupBy(*[F.col(f"`{c}`") for c in docs.columns]).agg(F.count("*").alias(count))
+             .withColumn(number, F.explode(F.sequence(F.lit(1).cast("long"), F.col(count)))))
+    return (docs.where(~code.isin(often)).withColumn(bucket, F.pmod(code, F.lit(buckets)))
+            .unionByName(again.withColumn(bucket, F.pmod(F.xxhash64(code, number), F.lit(buckets))).drop(count, number)))
+
+
 def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text",
                  seed: int = SEED, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Write `docs` to `folder` as Parquet, one sub-folder per shard, and return what was written.
@@ -35,12 +53,13 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, id_col: str
     """
     shard, slot = free_name(docs, "shard"), free_name(docs, "slot")
     bucket, first = free_name(docs, "bucket"), free_name(docs, "first_place")
-    total = docs.agg(F.count("*").alias("n"), F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64).alias("bytes")).first()
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)) + 64
+    total = docs.agg(F.count("*").alias("n"), F.sum(size).alias("bytes")).first()
     rows, buckets = total["n"], max(1, -(-(total["bytes"] or 0) // bucket_bytes))
-    number = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets))
+    numbered = _numbered(docs, bucket, buckets, size, seed, bucket_bytes)
     before = Window.partitionBy(F.lit(0)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket: the place of its first row in the order of all rows.
-    places = docs.groupBy(number.alias(bucket)).count().select(bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(first))
+    places = numbered.groupBy(bucket).count().select(bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(first))
     columns = docs.columns
 
     def shuffled(table: pa.Table) -> pa.Table:
@@ -54,7 +73,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, id_col: str
         return (table.select(columns).take(pa.array(order)).append_column(shard, pa.array(at.astype(np.int32)))
                 .append_column(slot, pa.array(place - -(-at * rows // shards))))
 
-    out = docs.withColumn(bucket, number).join(places, bucket).groupBy(bucket).applyInArrow(
+    out = numbered.join(places, bucket).groupBy(bucket).applyInArrow(
         shuffled, StructType([*docs.schema, StructField(shard, IntegerType()), StructField(slot, LongType())]))
     out.write.partitionBy(shard).parquet(folder)
     return docs.sparkSession.read.schema(out.schema).parquet(folder)
