@@ -15,15 +15,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import chain, repeat
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import chain, islice, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm.common import free_name, read_documents, small_batches
+from jobpulse.llm.common import read_documents, small_batches
 from jobpulse.sources.tables import read_table
 
 STRIDE = 64  # words; a passage is two strides long, so any 64 words lie whole in one passage
@@ -164,9 +166,7 @@ class ItemIndex:
         return q[found], piece[found], score[found]
 
 
-def _matches(index: ItemIndex, threshold: float, overlap: float, id_type: pa.DataType):
-    names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"]
-
+def _finder(index: ItemIndex, threshold: float, overlap: float) -> Callable[[list, list], Iterator[tuple]]:
     def of_texts(ids: list, texts: list) -> Iterator[tuple]:
         words = [words_of(t) for t in texts]
         term = np.fromiter(chain.from_iterable(map(index.terms.get, w, repeat(-1)) for w in words), np.int64)
@@ -193,6 +193,13 @@ def _matches(index: ItemIndex, threshold: float, overlap: float, id_type: pa.Dat
         for (d, item), found in best.items():
             yield (ids[d], item, *found)
 
+    return of_texts
+
+
+def _matches(index: ItemIndex, threshold: float, overlap: float, id_type: pa.DataType):
+    names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"]
+    of_texts = _finder(index, threshold, overlap)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = list(of_texts(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
@@ -202,6 +209,14 @@ def _matches(index: ItemIndex, threshold: float, overlap: float, id_type: pa.Dat
     return run
 
 
+def _indexes(items: DataFrame, id_col: str, text_col: str, items_per_index: int) -> Iterator[ItemIndex]:
+    """One index for each `items_per_index` items; one without items for an empty table."""
+    rows = map(tuple, items.select(F.col(id_col).cast("long"), F.col(text_col)).orderBy(id_col).toLocalIterator())
+    yield ItemIndex(list(islice(rows, items_per_index)))
+    while part := list(islice(rows, items_per_index)):
+        yield ItemIndex(part)
+
+
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text", threshold: float = THRESHOLD,
                  overlap: float = OVERLAP, items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
@@ -215,25 +230,31 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
-    found, part = None, []
+    found = [texts.mapInArrow(_matches(index, threshold, overlap, pa.int64()), schema)
+             for index in _indexes(items, item_id_col, item_text_col, items_per_index)]
+    return reduce(DataFrame.unionByName, found)
+
 
-    def searched(part):
-        return texts.mapInArrow(_matches(ItemIndex(part), threshold, overlap, pa.int64()), schema)
+def without_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
+    """The rows of `docs` that hold no test item, with their own columns.
+
+    Each row is judged by its own text, whether its id is null or repeated.
+    """
+    small_batches(docs.sparkSession)
 
-    for row in items.select(F.col(item_id_col).cast("long"), F.col(item_text_col)).orderBy(item_id_col).toLocalIterator():
-        part.append(tuple(row))
-        if len(part) == items_per_index:
-            found, part = searched(part) if found is None else found.unionByName(searched(part)), []
-    if part or found is None:
-        found = searched(part) if found is None else found.unionByName(searched(part))
-    return found
+    def clean(index: ItemIndex):
+        of_texts = _finder(index, THRESHOLD, OVERLAP)
 
+        @F.pandas_udf("boolean")
+        def is_clean(texts: pd.Series) -> pd.Series:
+            found = pd.Series(True, index=range(len(texts)))
+            found[[row for row, *_ in of_texts(range(len(texts)), texts.tolist())]] = False
+            return found
+        return is_clean(F.col(text_col))
 
-def without_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that hold no test item, with their own columns."""
-    key = free_name(docs, "leaked_id")
-    leaked = contaminated(docs, items, id_col, text_col).select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(leaked, docs[id_col] == leaked[key], "left_anti")
+    for index in _indexes(items, "item_id", "text", items_per_index):
+        docs = docs.where(clean(index))
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -225,14 +225,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` without near copies: the row with the smallest id of each group stays.
+    """`docs` without near copies: of each group the row with the smallest id stays, or one without id if none has any.
 
-    Rows that repeat an id count once; a group whose ids are all null goes.
+    Rows are told apart by keys of their own, so different texts that share an
+    id, or have none, all stay. The keys are stored with the rows, as a row
+    computed anew might get another key.
     """
-    found = near_duplicates(docs, id_col, text_col)
-    key = free_name(docs, "kept_id")
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(kept, docs[id_col] == kept[key], "left_semi").dropDuplicates([id_col])
+    key, rank = free_name(docs, "row_key"), free_name(docs, "row_rank")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+    ranked = keyed.withColumn(rank, F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("key")))
+    found = near_duplicates(ranked, rank, text_col)
+    kept = found.where(F.col("doc_id.key") == F.col("component_id.key")).select(F.col("doc_id.key").alias(key))
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

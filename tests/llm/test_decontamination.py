@@ -76,3 +76,15 @@ def test_finds_leaks_and_leaves_clean_documents(spark):
     assert rest.columns == docs.columns and sorted(r.doc_id for r in rest.collect()) == [1000 + i for i in range(6)]
     assert dc.without_test_items(docs, table.limit(0)).count() == len(rows) + 1
     assert dc.contaminated(docs.limit(0), table).count() == 0
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    rng = random.Random(2)
+    items = [(i, sentence(rng, 30)) for i in range(4)]
+    clean = [(None, sentence(rng, 90)), (1, sentence(rng, 90)), (1, None)]
+    leaking = [(None, items[0][1]), (1, items[3][1]), (2, items[1][1])]
+    docs = spark.createDataFrame(clean + leaking, "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    for size in (2, 100):
+        rest = dc.without_test_items(docs, table, items_per_index=size).collect()
+        assert sorted(map(str, map(tuple, rest))) == sorted(map(str, clean))

@@ -86,3 +86,12 @@ def test_groups_of_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in got})
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    rng = random.Random(5)
+    a, b, c, d, e = (" ".join(str(rng.randrange(900)) for _ in range(200)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (8, d), (7, e), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in simhash.one_of_each_group(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (7, e)], key=str)
