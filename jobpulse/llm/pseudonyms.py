@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from datetime import date, timedelta
 from math import prod
 
@@ -27,11 +28,19 @@ KEY_SETTING = "spark.jobpulse.pseudonymKey"
 PRIVATE = re.compile(r"""
     (?P<email> (?<![\w.%+-]) [A-Za-z0-9._%+-]{1,64} (?= @ (?:[A-Za-z0-9-]+\.)+ [A-Za-z]{2,} ) )
   | (?P<date>  (?<![\d/.-]) (?: \d{4}-\d\d-\d\d | \d\d([/.])\d\d\3\d{4} ) (?! [\d/-] ) )
-  | (?P<phone> (?<![\w+]) (?: (?:\+\d{1,3}[ .-]?)? \(\d{3}\) [ .-]? \d{3} [ .-] \d{4} | \+\d{8,15} | \+\d{1,3} (?:[ -]\d{2,4}){2,4} ) (?!\d) )
+  | (?P<card>  (?<![\w.-]) (?: \d{13,19} | \d{4}(?P<gap>[ -])(?: \d{4}(?P=gap)\d{4}(?P=gap)\d{4} | \d{6}(?P=gap)\d{5} ) ) (?! \d | [.-]\d ) )
+  | (?P<phone> (?<![\w+]) (?: (?:\+\d{1,3}[ .-]?)? \(\d{3}\) [ .-]? \d{3} [ .-] \d{4} | \+\d{8,15}
+                            | \+\d{1,3} (?: (?:[ -]\d{1,4}){0,2} [ -]\d{5,12} | [ -]\d (?:[ -]\d{2,4}){2,4} | (?:[ -]\d{2,4}){2,4} )
+                            | \d{3}(?P<dash>[ .-])\d{3}(?P=dash)\d{4}
+                            | 0\d{1,4} [ /-] (?: \d{5,8} | \d{3,4} [ -] \d{3,5} ) | \(0\d{1,4}\) [ -]? \d{5,8}
+                            | 0\d(?P<dot>[ .-])\d\d (?: (?P=dot)\d\d ){3} ) (?!\d) )
   | (?P<ip>    (?<![\w.]) (?:(?:0|[1-9]\d{0,2})\.){3} (?:0|[1-9]\d{0,2}) (?! \d | \.\d ) )
   | (?P<ssn>   (?<![\w-]) \d{3}-\d\d-\d{4} (?! \d | -\d ) )
-  | (?P<card>  (?<![\w.-]) (?: \d{13,19} | \d{4}([ -])\d{4}\8\d{4}\8\d{4} ) (?! \d | [.-]\d ) )
     """, re.X | re.A)
+#: Phone numbers of three, three and four digits, which have no leading zero of their own.
+THREE_THREE_FOUR = re.compile(r"\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}([ .-])\d{3}\1\d{4}", re.A)
+#: Days that are written month first without doubt, as there is no such month.
+LATE_DAYS = [n for n in range(DAYS) if (FIRST_DAY + timedelta(days=n)).day > 12]
 
 
 class Permutation:
@@ -85,14 +94,21 @@ def _email(name: str, move: Permutation) -> str:
 
 
 def _date(text: str, move: Permutation) -> str | None:
+    """Day first, or month first where only that gives a date; these move among their like."""
     parts = [int(p) for p in re.split("[/.-]", text)]
     year, month, day = parts if "-" in text else reversed(parts)
+    month_first = "-" not in text and month > 12
+    if month_first:
+        month, day = day, month
     try:
         n = (date(year, month, day) - FIRST_DAY).days
     except ValueError:
         return None
     if not 0 <= n < DAYS:
         return None
+    if month_first:
+        new = FIRST_DAY + timedelta(days=LATE_DAYS[move(bisect_left(LATE_DAYS, n), len(LATE_DAYS), "month-first date")])
+        return new.strftime(f"%m{text[2]}%d{text[2]}%Y")
     new = FIRST_DAY + timedelta(days=move(n, DAYS, "date"))
     return new.isoformat() if "-" in text else new.strftime(f"%d{text[2]}%m{text[2]}%Y")
 
@@ -107,8 +123,8 @@ def _card(text: str, move: Permutation) -> str | None:
 
 
 def _phone(text: str, move: Permutation) -> str:
-    """The country code stays where it stands apart."""
-    code = re.match(r"\+\d{1,3}(?=\D)", text)
+    """The country code stays where it stands apart, and so does the zero before an area code."""
+    code = re.match(r"\+\d{1,3}(?=\D)" if THREE_THREE_FOUR.fullmatch(text) else r"\+\d{1,3}(?=\D)|\(?0", text)
     kept = code[0] if code else ""
     digits = re.sub(r"\D", "", text[len(kept):])
     n = len(digits)

@@ -43,6 +43,23 @@ def test_round_trip_and_formats():
             assert ps.replaced(new, ps.Permutation(KEY, back=True))[0] == text
 
 
+def test_national_phones_grouped_cards_and_month_first_dates():
+    rng = random.Random(3)
+    phones = ["555-123-4567", "555.123.4567", "030 123 4567", "030 1234567", "0171/2345678", "(030) 1234567", "020 7946 0958", "01 23 45 67 89",
+              "+49 30 1234567", "+49 171 2345678", "+1 5551234567", "+33 1 23 45 67 89", "+49 4101 12345"]
+    c = card(rng, 15)
+    values = [(p, "phone") for p in phones] + [(f"{c[:4]}{gap}{c[4:10]}{gap}{c[10:]}", "card") for gap in " -"]
+    values += [(f"{month:02}{gap}{day}{gap}1999", "date") for month in (2, 12) for day in (13, 28) for gap in "/."]
+    for n in range(20):  # other keys, other pseudonyms
+        for value, kind in values:
+            text = f"é {value}, {value}!"
+            new, counts = ps.replaced(text, ps.Permutation(b"%d" % n))
+            assert counts == dict.fromkeys(ps.KINDS, 0) | {kind: 2} and form(new) == form(text), value
+            assert ps.replaced(new, ps.Permutation(b"%d" % n, back=True))[0] == text, value
+    for text in ("13/31/1999", "02/30/1999", "05-2024", "01-12-1999"):
+        assert ps.replaced(text, ps.Permutation(KEY))[0] == text
+
+
 def test_equal_values_stay_linked_and_invalid_ones_stay():
     rng = random.Random(1)
     move, c = ps.Permutation(KEY), card(rng)
