@@ -1,5 +1,4 @@
 import os
-import tempfile
 import time
 
 import pytest
@@ -20,10 +19,6 @@ def spark():
     from jobpulse.session import build_session
     session = build_session("jobpulse-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="jobpulse-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
     yield session
 
 
