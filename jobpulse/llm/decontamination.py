@@ -33,6 +33,7 @@ THRESHOLD = 0.6  # share of an item's own score
 OVERLAP = 0.8  # share of the question and of the answer, in words or five-word shingles
 SHINGLE_WORDS = 5
 EDITED_WORDS = 8  # an item of so many words counts as held if one of them differs, however short its answer
+REMOVING_WORDS = 8  # a shorter item, such as "What is it?", is found by chance and removes no document
 BLOCK_ITEMS = 8
 K1, B = 1.2, 0.75
 ITEMS_PER_INDEX = 20_000  # an index of so many items is a few tens of MB; more items make more indexes
@@ -209,9 +210,10 @@ def _matches(index: ItemIndex, threshold: float, overlap: float, id_type: pa.Dat
     return run
 
 
-def _indexes(items: DataFrame, id_col: str, text_col: str, items_per_index: int) -> Iterator[ItemIndex]:
-    """One index for each `items_per_index` items; one without items for an empty table."""
+def _indexes(items: DataFrame, id_col: str, text_col: str, items_per_index: int, least_words: int = 0) -> Iterator[ItemIndex]:
+    """One index for each `items_per_index` items of at least `least_words` words; one without items if there are none."""
     rows = map(tuple, items.select(F.col(id_col).cast("long"), F.col(text_col)).orderBy(id_col).toLocalIterator())
+    rows = (row for row in rows if len(words_of(row[1])) >= least_words)
     yield ItemIndex(list(islice(rows, items_per_index)))
     while part := list(islice(rows, items_per_index)):
         yield ItemIndex(part)
@@ -235,10 +237,12 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     return reduce(DataFrame.unionByName, found)
 
 
-def without_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
-    """The rows of `docs` that hold no test item, with their own columns.
+def without_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", items_per_index: int = ITEMS_PER_INDEX,
+                       least_words: int = REMOVING_WORDS) -> DataFrame:
+    """The rows of `docs` that hold no test item of at least `least_words` words, with their own columns.
 
     Each row is judged by its own text, whether its id is null or repeated.
+    `contaminated` reports shorter items as well.
     """
     small_batches(docs.sparkSession)
 
@@ -252,7 +256,7 @@ def without_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text"
             return found
         return is_clean(F.col(text_col))
 
-    for index in _indexes(items, "item_id", "text", items_per_index):
+    for index in _indexes(items, "item_id", "text", items_per_index, least_words):
         docs = docs.where(clean(index))
     return docs
 

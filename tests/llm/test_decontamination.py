@@ -88,3 +88,12 @@ def test_each_row_is_judged_by_its_own_text(spark):
     for size in (2, 100):
         rest = dc.without_test_items(docs, table, items_per_index=size).collect()
         assert sorted(map(str, map(tuple, rest))) == sorted(map(str, clean))
+
+
+def test_short_items_are_reported_but_remove_nothing(spark):
+    rng = random.Random(12)
+    items = [(n, " ".join(["What", "is", "it", "now", "then"][:n]) + "?") for n in range(1, 6)] + [(8, sentence(rng, 8)), (20, sentence(rng, 20))]
+    docs = spark.createDataFrame([(i, f"{sentence(rng, 30)}. {text} {sentence(rng, 30)}") for i, text in items], "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(r.doc_id for r in dc.without_test_items(docs, table).collect()) == [1, 2, 3, 4, 5]
+    assert {(i, i) for i, _ in items} <= {(r.doc_id, r.item_id) for r in dc.contaminated(docs, table).collect()}
