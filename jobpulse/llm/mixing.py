@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobpulse.llm.common import bind, free_name, read_documents, stored
+from jobpulse.llm.common import bind, read_documents, stored
+from jobpulse.operators.joins import broadcast_if_small
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -88,57 +89,78 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-            weights=WEIGHTS, max_repeats: int = MAX_REPEATS, shards: int = SHARDS,
-            block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
-    """What the mix takes: (doc_id, source, size, rows, source_size, target, shards).
+class Mix:
+    """What the mix takes of `docs`.
 
-    One row per distinct document (equal in id, source and size in words), with
-    the number of its `rows`. `shards` names the shard of every copy taken: an
-    empty list leaves the document out, two entries take it twice. Null texts
-    have size 0; null sources are a source of their own; repeated rows are taken
-    or left together; an empty table gives an empty mix.
+    A document's source and block follow from its own columns, so its shards are
+    looked up in tables of sources and blocks, and of the few documents in the
+    blocks that the targets cut; the documents themselves are not shuffled while
+    those tables are small enough to send to all executors.
+
+    `units` has one row per distinct document (equal in id, source and size in
+    words), with the number of its `rows`. Null texts have size 0; null sources
+    are a source of their own; repeated rows are taken or left together; an empty
+    table gives an empty mix.
     """
-    units = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size"))
-                   .groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")), "sizes")
-    sources = stored(source_targets(units, weights, max_repeats), "sources")
-
-    n_blocks = F.greatest(F.ceil(F.col("n_docs") / block_documents), F.lit(1))
-    dealt = units.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "source", "size", "rows", "place", "source_size", "target",
-        F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "size"), n_blocks).alias("block"))
-
-    # Whole passes, then blocks in random order while there is room below the target.
-    passes = F.least(F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-12), F.lit(max_repeats))
-    order = Window.partitionBy("place").orderBy(F.xxhash64(F.lit(SEED + 1), "place", "block"), "block")
-    words_before = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    blocks = stored(
-        dealt.groupBy("place", "block", "source_size", "target").agg(F.sum(F.col("size") * F.col("rows")).alias("words"))
-        .withColumn("passes", passes.cast("int"))
-        .withColumn("room", F.col("target") - F.col("passes") * F.col("source_size") - words_before)
-        .select("place", "block", "passes", "room", (F.col("room") > 0).alias("more"),
-                ((F.col("room") > 0) & (F.col("words") > F.col("room"))).alias("cut")), "blocks")
-
-    drawn = F.col("passes") + F.col("more").cast("int")
-    tickets = blocks.where(drawn > 0).select("place", "block", F.explode(F.sequence(F.lit(1), drawn)).alias("pass"))
-    seats = split_among_shards(tickets, shards).groupBy("place", "block").agg(
-        F.sort_array(F.collect_list(F.struct("pass", "shard")))["shard"].alias("seats"))
-    seated = stored(blocks.join(seats, ["place", "block"], "left")
-                    .withColumn("seats", F.coalesce("seats", F.array().cast("array<int>"))), "seats")
-
-    columns = ["doc_id", "source", "size", "rows", "source_size", "target"]
-    whole = dealt.join(seated.where("not cut"), ["place", "block"]).select(*columns, F.col("seats").alias("shards"))
-    # The block that the target cuts: bounded by `block_documents`, one per source.
-    key = F.xxhash64(F.lit(SEED + 2), "doc_id", "size").alias("order")
-    part = (dealt.join(seated.where("cut"), ["place", "block"])
-            .groupBy("place", "block", "room", "passes", "seats")
-            .agg(F.sort_array(F.collect_list(F.struct(key, (F.col("size") * F.col("rows")).alias("words"), *columns))).alias("members"))
-            .select("passes", "seats", F.explode(_fitting(F.col("members"), F.col("room"))).alias("m"))
-            .select(*[F.col("m")[c].alias(c) for c in columns],
-                    F.when(F.col("m")["fits"], F.col("seats"))
-                    .otherwise(F.slice("seats", F.lit(1), F.col("passes"))).alias("shards")))
-    return whole.unionByName(part)
+
+    def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                 weights=WEIGHTS, max_repeats: int = MAX_REPEATS, shards: int = SHARDS, block_documents: int = BLOCK_DOCUMENTS):
+        self.block_documents = block_documents
+        self.units = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+                            .groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")), "sizes")
+        self.sources = stored(source_targets(self.units, weights, max_repeats), "sources")
+        dealt = self._dealt(self.units)
+
+        # Whole passes, then blocks in random order while there is room below the target.
+        passes = F.least(F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-12), F.lit(max_repeats))
+        order = Window.partitionBy("place").orderBy(F.xxhash64(F.lit(SEED + 1), "place", "block"), "block")
+        words_before = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        blocks = stored(
+            dealt.groupBy("place", "block", "source_size", "target").agg(F.sum(F.col("size") * F.col("rows")).alias("words"))
+            .withColumn("passes", passes.cast("int"))
+            .withColumn("room", F.col("target") - F.col("passes") * F.col("source_size") - words_before)
+            .select("place", "block", "passes", "room", (F.col("room") > 0).alias("more"),
+                    ((F.col("room") > 0) & (F.col("words") > F.col("room"))).alias("cut")), "blocks")
+
+        drawn = F.col("passes") + F.col("more").cast("int")
+        tickets = blocks.where(drawn > 0).select("place", "block", F.explode(F.sequence(F.lit(1), drawn)).alias("pass"))
+        seats = split_among_shards(tickets, shards).groupBy("place", "block").agg(
+            F.sort_array(F.collect_list(F.struct("pass", "shard")))["shard"].alias("seats"))
+        self.seats = stored(blocks.join(seats, ["place", "block"], "left")
+                            .withColumn("seats", F.coalesce("seats", F.array().cast("array<int>"))), "seats")
+
+        # The block that the target cuts: bounded by `block_documents`, one per source.
+        key = F.xxhash64(F.lit(SEED + 2), "doc_id", "size").alias("order")
+        members = F.sort_array(F.collect_list(F.struct(key, (F.col("size") * F.col("rows")).alias("words"), "doc_id", "size")))
+        self.fitting = stored(dealt.join(broadcast_if_small(self.seats.where("cut")), ["place", "block"])
+                              .groupBy("place", "block", "room").agg(members.alias("members"))
+                              .select("place", F.explode(_fitting(F.col("members"), F.col("room"))).alias("m")).where("m.fits")
+                              .select("place", "m.doc_id", "m.size", F.lit(True).alias("fits")), "fitting")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """`rows` (doc_id, source, size, ...) with the figures of their sources, and their blocks."""
+        blocks = F.greatest(F.ceil(F.col("n_docs") / self.block_documents), F.lit(1))
+        sources = broadcast_if_small(self.sources.withColumnRenamed("source", "name"))
+        return (rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
+                .withColumn("block", F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "size"), blocks)).drop("name", "n_docs"))
+
+    def taken(self, rows: DataFrame) -> DataFrame:
+        """`rows` (doc_id, source, size, ...) with `source_size`, `target` and `shards`.
+
+        `shards` names the shard of every copy taken: an empty list leaves the
+        document out, two entries take it twice.
+        """
+        fitting = broadcast_if_small(self.fitting.select("place", F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "fits"))
+        shards = F.when(F.col("cut") & F.col("fits").isNull(), F.slice("seats", F.lit(1), F.col("passes"))).otherwise(F.col("seats"))
+        found = self._dealt(rows).join(broadcast_if_small(self.seats.select("place", "block", "passes", "cut", "seats")), ["place", "block"]).alias("d")
+        same = (F.col("d.place") == F.col("f.place")) & F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size"))
+        return found.join(fitting.alias("f"), same, "left").select(*[F.col(f"d.{c}") for c in rows.columns], "source_size", "target", shards.alias("shards"))
+
+
+def mixture(docs: DataFrame, **parameters) -> DataFrame:
+    """What the mix takes of each distinct document: (doc_id, source, size, rows, source_size, target, shards); see `Mix`."""
+    mix = Mix(docs, **parameters)
+    return mix.taken(mix.units)
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -146,16 +168,12 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
 
     Every output partition holds its shards one after the other, each in random order.
     """
-    taken = stored(mixture(docs, id_col, text_col, source_col).where(F.size("shards") > 0)
-                   .select(F.col("doc_id").alias("i"), F.col("source").alias("s"), F.col("size").alias("n"), "shards"), "mixture")
-    own, mix = free_name(docs, "own"), free_name(docs, "mix")
-    rows = docs.select(F.struct(*docs.columns).alias(own))
-    mixes = taken.select(F.struct("*").alias(mix))
-    own_, mix_ = F.col(own), F.col(mix)
-    copies = rows.join(mixes, own_[id_col].eqNullSafe(mix_["i"]) & own_[source_col].eqNullSafe(mix_["s"])
-                       & (word_count(own_[text_col]) == mix_["n"])).select(own, F.posexplode(mix_["shards"]).alias("copy", "shard"))
-    order = F.xxhash64(F.lit(SEED + 3), "shard", "copy", own_[id_col])
-    return copies.sortWithinPartitions("shard", order).select(f"{own}.*")
+    mix = Mix(docs, id_col, text_col, source_col)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                       F.struct(*docs.columns).alias("own"))
+    copies = mix.taken(rows).select("doc_id", "own", F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64(F.lit(SEED + 3), "shard", "copy", "doc_id")
+    return copies.sortWithinPartitions("shard", order).select("own.*")
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
