@@ -2,9 +2,10 @@
 
 1. Each text gets a 64-bit fingerprint of its word shingles (one map step).
 2. Equal fingerprints fall together, so copies cost one row from here on.
-3. Two fingerprints that differ in at most `max_bits` of six blocks' bits agree
-   in at least two whole blocks when `max_bits` is 4; every pair of blocks is
-   one bucket key, so no link is missed.
+3. The bits are cut into six or more blocks. Two fingerprints that differ in at
+   most `max_bits` bits agree in all blocks but as many, so every choice of that
+   many blocks fewer is one bucket key, and no link is missed. Larger tables take
+   more blocks: that makes the keys longer and keeps the buckets small.
 4. Inside a bucket, tables of precomputed Hamming distances to reference
    fingerprints (pivots) discard pairs: by the triangle inequality, two
    fingerprints within d bits differ by at most d in every coordinate. The
@@ -24,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ from jobpulse.llm.common import free_name, read_documents, small_batches, stored
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 BLOCK_ROWS = 4096
-#: First bits of the six blocks; any two of them hold 21 or 22 bits.
-BLOCK_STARTS = (0, 11, 22, 33, 43, 54, 64)
+#: Rows that share a bucket, on average, before the fingerprints are cut into more blocks.
+BUCKET_ROWS = 64
 PIVOTS = np.random.default_rng(2024).integers(0, 2**64, 16, dtype=np.uint64)
 
 
@@ -150,17 +152,24 @@ def _linked_in_buckets(max_bits: int):
     return run
 
 
+def key_masks(rows: int, max_bits: int = MAX_BITS) -> list[int]:
+    """The bits of each bucket key for a table of so many fingerprints, as signed integers.
+
+    Any two fingerprints within `max_bits` bits are equal under one mask at least.
+    """
+    blocks = next(b for b in range(max_bits + 2, 65) if b == 64 or rows >> (64 * (b - max_bits) // b) <= BUCKET_ROWS)
+    starts = [64 * k // blocks for k in range(blocks + 1)]
+    parts = [(1 << stop) - (1 << start) for start, stop in zip(starts, starts[1:])]
+    masks = [sum(chosen) for chosen in combinations(parts, blocks - max_bits)]
+    return [m - 2**64 if m >= 2**63 else m for m in masks]
+
+
 def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (a, b) between distinct fingerprints that span all pairs within `max_bits` bits.
 
     `prints` has one row per fingerprint in the column `fp`.
     """
-    if max_bits > 4:
-        raise ValueError("six blocks find pairs of at most 4 differing bits")
-    masks = []
-    for i, j in combinations(range(6), 2):
-        bits = sum(1 << b for k in (i, j) for b in range(BLOCK_STARTS[k], BLOCK_STARTS[k + 1]))
-        masks.append(bits - 2**64 if bits >= 2**63 else bits)
+    masks = key_masks(prints.count(), max_bits)
     # Should two keys' hashes meet, their rows are compared needlessly, nothing more.
     keys = [F.xxhash64(F.lit(n), F.col("fp").bitwiseAND(F.lit(m))) for n, m in enumerate(masks)]
     keyed = prints.select("fp", F.explode(F.array(*keys)).alias("bucket"))
@@ -224,17 +233,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """`docs` with a key for each row, in the column `name`, that stays the same when rows are read again.
+
+    Rows read straight from files have their place there. Others are stored first,
+    as a row computed anew might get another key.
+    """
+    try:
+        return docs.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return stored(docs.withColumn(name, F.monotonically_increasing_id()), "keyed")
+
+
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` without near copies: of each group the row with the smallest id stays, or one without id if none has any.
 
     Rows are told apart by keys of their own, so different texts that share an
-    id, or have none, all stay. The keys are stored with the rows, as a row
-    computed anew might get another key.
+    id, or have none, all stay.
     """
-    key, rank = free_name(docs, "row_key"), free_name(docs, "row_rank")
-    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
-    ranked = keyed.withColumn(rank, F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("key")))
-    found = near_duplicates(ranked, rank, text_col)
+    key = free_name(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    rank = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("key"))
+    found = near_duplicates(keyed.select(rank.alias("rank"), F.col(text_col).alias("text")), "rank", "text")
     kept = found.where(F.col("doc_id.key") == F.col("component_id.key")).select(F.col("doc_id.key").alias(key))
     return keyed.join(kept, key, "left_semi").select(*docs.columns)
 

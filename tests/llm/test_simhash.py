@@ -61,6 +61,16 @@ def test_links_span_all_close_pairs(spark, block_rows):
     assert sorted(got.values()) == sorted(want.values())
 
 
+@pytest.mark.parametrize("rows", [0, 10**6, 10**9, 10**12])
+def test_close_fingerprints_share_a_key_whatever_the_size_of_the_table(rows):
+    masks = simhash.key_masks(rows)
+    assert all(rows >> bin(m & 2**64 - 1).count("1") <= simhash.BUCKET_ROWS for m in masks)
+    rng = random.Random(rows)
+    for _ in range(500):
+        changed = sum(1 << b for b in rng.sample(range(64), 4))
+        assert any(changed & m == 0 for m in masks)
+
+
 @pytest.mark.parametrize("most_held", [0, 3, 100])
 def test_links_stay_when_they_are_thinned_out(most_held):
     prints = np.array([0, 1, 3, 7, 2**40, 2**40 + 1], dtype=np.uint64)
