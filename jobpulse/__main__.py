@@ -6,24 +6,28 @@
 The job's result is written to the output folder (Parquet by default) in one
 Spark write; ``--show N`` prints the first rows instead.
 
-Three commands serve a scheduler:
+Three commands serve a scheduler. Their loads go to the folder `hourly_facts_loads`
+beside the tables, which belongs to the warehouse; a load that was stopped can be run again.
 
-    python -m jobpulse freshness /data/tables    exits with 0 if the log is newer than the warehouse, else 3
-    python -m jobpulse append /data/tables       appends the next load to the tables' `hourly_facts`
-    python -m jobpulse ingest_and_load /data/tables /data/out    exits with 3 if the topic and log hold nothing newer
+    python -m jobpulse freshness /data/tables          exits with 0 if the log is newer than the warehouse, else 3
+    python -m jobpulse append /data/tables             appends the next load of the log
+    python -m jobpulse ingest_and_load /data/tables    takes new messages into the log, then appends their load;
+                                                       exits with 3 if there is nothing newer
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
+import os
 import pkgutil
 import sys
 
 import jobpulse.plans
 from jobpulse.plans import warehouse
-from jobpulse.sources.tables import WAREHOUSE, Tables
+from jobpulse.sources.tables import Tables
 
 NOTHING_NEW = 3
 
@@ -50,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="errorifexists")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead")
-    parser.add_argument("--load-time", help="of `append`; by default a day after the last load")
+    parser.add_argument("--load-time", help="of `append`, by default a day after the last load; of `ingest_and_load`, by default now (UTC)")
+    parser.add_argument("--work-dir", help="where `ingest_and_load` keeps the log between runs; by default `log_store` beside the tables")
     args = parser.parse_args(argv)
 
     from jobpulse.session import build_session
@@ -58,13 +63,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "freshness":
         return 0 if warehouse.freshness_check(spark, args.base_dir).first()["has_new_data"] else NOTHING_NEW
     if args.job == "append":
-        t = Tables(spark, args.base_dir)
-        load_time = args.load_time or warehouse.next_load_time(t.warehouse())
-        warehouse.append_load(spark, t.path(WAREHOUSE), t.log(), t.jobs(), load_time)
+        warehouse.append_once(Tables(spark, args.base_dir), args.load_time)
         return 0
+    if args.job == "ingest_and_load":
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        added = warehouse.ingest_and_load(spark, args.base_dir, args.load_time or now, args.work_dir or os.path.join(args.base_dir, "log_store"),
+                                          Tables(spark, args.base_dir).loads_path())
+        return NOTHING_NEW if added.isEmpty() else 0
     result = jobs[args.job](spark, args.base_dir)
-    if args.job == "ingest_and_load" and result.isEmpty():
-        return NOTHING_NEW
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.event_time import is_uuid_v1, micros_to_date, uuid_v1_micros
 from jobpulse.schemas import LOG_COLUMNS
-from jobpulse.sources.tables import read_or_empty
+from jobpulse.sources.files import read_or_empty
 
 
 def compacted(log: DataFrame) -> DataFrame:

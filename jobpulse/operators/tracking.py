@@ -26,15 +26,21 @@ def has_event_time(c: str = "create_time") -> Column:
     return is_uuid_v1(c)
 
 
+def row_content(df: DataFrame) -> Column:
+    """A SHA-256 of all of a row's columns.
+
+    The hash is taken over JSON with null fields written out, so rows that differ
+    only in which column is null stay apart.
+    """
+    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+
+
 def distinct_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Identical rows once (all columns compared, nulls equal), reduced to ``columns``.
 
-    Only ``columns`` and a SHA-256 of the whole row are shuffled.  The hash is
-    taken over JSON with null fields written out, so rows that differ only in
-    which column is null stay apart.
+    Only ``columns`` and a SHA-256 of the whole row are shuffled.
     """
-    whole_row = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
-    return df.select(*columns, whole_row.alias("_row")).distinct().drop("_row")
+    return df.select(*columns, row_content(df).alias("_row")).distinct().drop("_row")
 
 
 def with_event_time(df: DataFrame, precision: str = EXACT, source: str = "create_time") -> DataFrame:

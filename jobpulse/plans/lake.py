@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import lake as ops
-from jobpulse.operators import synthetic, text_export
+from jobpulse.operators import stand_ins, synthetic, text_export
 from jobpulse.plans.core import DEFAULT_LOAD_TIME
 from jobpulse.session import new_scratch_dir, use_utc
 from jobpulse.sources.tables import LOG, Tables, table_path
@@ -82,3 +82,12 @@ def synthetic_events(spark: SparkSession, base_dir: str, n: int | None = None,
     if n is None:
         n = t.log().count()
     return synthetic.synthetic_events(spark, t.jobs(), t.publishers(), n, seed, start)
+
+
+def lifelike_events(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Stand-in events with the log's own hot jobs, publishers and hours, for load tests.
+
+    By default as many as the log holds tracked events.
+    """
+    use_utc(spark)
+    return stand_ins.lifelike_events(Tables(spark, base_dir).log(), n, seed)

@@ -4,6 +4,7 @@ compaction, and the writers that apply a load to a warehouse folder."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from jobpulse.plans.core import DEFAULT_LOAD_TIME
 from jobpulse.plans.streams import stream_ingest
 from jobpulse.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 from jobpulse.session import new_scratch_dir, use_utc
+from jobpulse.sources.loads import Loads
 from jobpulse.sources.sinks import append_jdbc
-from jobpulse.sources.tables import Tables, read_jdbc, table_format
+from jobpulse.sources.tables import LOG, Tables, read_jdbc, table_format
+from jobpulse.streaming.arrivals import load_arrivals, total_facts
 
 # How many days before the last load a restatement starts when no date is given.
 RESTATE_LOOKBACK_DAYS = 2
@@ -88,21 +91,56 @@ def warehouse_append(spark: SparkSession, base_dir: str, load_time: str | None =
     return facts_ops.to_warehouse_types(new)
 
 
+def load_name(load_time: str) -> str:
+    """A scheduled load's name in the ledger of loads."""
+    return re.sub("[^0-9A-Za-z]+", "-", load_time)
+
+
 def ingest_and_load(spark: SparkSession, base_dir: str, load_time: str = DEFAULT_LOAD_TIME,
                     work_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """One whole scheduled run: topic into the log, freshness check, load. Returns the appended rows.
 
-    ``work_dir`` keeps the stream's state, the log after ingestion and the
-    quarantined records.  The new facts are appended to ``out_dir``, by default a
-    fresh folder; without newer data nothing is written and no row returned.
+    ``work_dir`` keeps the log between runs, as ``stream_ingest`` describes. The
+    new facts are appended to the loads in ``out_dir``, each load once; name
+    ``Tables.loads_path()`` to add them to the warehouse of these tables. Both
+    are fresh folders by default. Without newer data nothing is written and no
+    row returned.
     """
     t = Tables(spark, base_dir)
     log = stream_ingest(spark, base_dir, work_dir)
-    check = wh_ops.freshness(log, t.warehouse()).first()
+    loads = Loads(spark, out_dir or new_scratch_dir(spark, "ingest_and_load"))
+    warehouse = t.warehouse()
+    if loads.root != t.loads_path():
+        warehouse = warehouse.unionByName(loads.facts(), allowMissingColumns=True)
+    check = wh_ops.freshness(log, warehouse).first()
     if not check["has_new_data"]:
         return spark.createDataFrame([], WAREHOUSE_SCHEMA)
     new = facts_ops.to_warehouse_types(facts_ops.build_hourly_facts(log, t.jobs(), load_time, check["cutoff"]).facts)
-    return _written(new, "ingest_and_load", out_dir).where(F.col("latest_update_time") == F.lit(load_time).cast("timestamp"))
+    loads.append(new, load_name(load_time))
+    return loads.facts(load_name(load_time))
+
+
+def append_once(tables: Tables, load_time: str | None = None) -> bool:
+    """Add the next scheduled load to the warehouse of these tables; tells whether it was not there yet.
+
+    By default the load time is a day after the last load's.
+    """
+    load_time = load_time or next_load_time(tables.warehouse())
+    new = warehouse_append(tables.spark, tables.base_dir, load_time)
+    return Loads(tables.spark, tables.loads_path()).append(new, load_name(load_time))
+
+
+def arrival_load(spark: SparkSession, base_dir: str, load_time: str = DEFAULT_LOAD_TIME, work_dir: str | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Facts loaded by arrival instead of the producer's clock, added up over all loads.
+
+    Each call loads what the log received since the last one with the same
+    ``work_dir``, by default a fresh folder.
+    """
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    loads = load_arrivals(spark, t.path(LOG), t.jobs(), work_dir or new_scratch_dir(spark, "arrival_load"), load_time, files_per_trigger)
+    return total_facts(loads, t.jobs()).select(*[c for c in WAREHOUSE_COLUMNS if c not in ("latest_update_time", "sources", "impressions")])
 
 
 def restate_facts(spark: SparkSession, base_dir: str, first_date: str | None = None,

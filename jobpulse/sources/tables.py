@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from jobpulse.sources.files import is_there
+from jobpulse.sources.loads import Loads
 
 FORMAT_KEY = "spark.jobpulse.tableFormat"
 LOG = "log_tracking"
@@ -43,16 +44,6 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, **options) ->
         .options(**options).load()
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet table with a known schema; empty if nothing has been written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-
-
 class Tables:
     """The five tables of one deployment, read from a folder of files."""
 
@@ -73,7 +64,15 @@ class Tables:
         return read_table(self.spark, self.base_dir, PUBLISHERS)
 
     def warehouse(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, WAREHOUSE)
+        """The warehouse's rows: its own table, and the loads appended since."""
+        rows = read_table(self.spark, self.base_dir, WAREHOUSE)
+        if not is_there(self.spark, self.loads_path()):
+            return rows
+        return rows.unionByName(Loads(self.spark, self.loads_path()).facts(), allowMissingColumns=True)
+
+    def loads_path(self) -> str:
+        """The folder of scheduled loads that belong to these tables."""
+        return os.path.join(self.base_dir, f"{WAREHOUSE}_loads")
 
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name, table_format(self.spark))

@@ -1,127 +1,162 @@
-"""Exactly-once micro-batch stores for the event stream.
-
-Every micro-batch of topic records is decoded and written, per batch id, into a
-record store partitioned by UTC event date (``foreachBatch`` + dynamic
-partition overwrite).  A batch replayed after a failure overwrites exactly the
-partitions it wrote before, so a restart neither loses nor repeats records; the
-query's checkpoint remembers which batches are done.
-
-Because an event's time is a function of its id (``create_time``), every
-version of an event lands in the same date partition.  Keeping the latest
-version per event, and any aggregate over latest versions, can therefore be
-recomputed one date at a time: after each batch only the dates the batch
-touched are recomputed and their partitions of the derived tables replaced.
+"""The tracking log as a store that a stream keeps up to date.
+
+Events lie in parts: one per UTC date of the event and hash bucket of its id
+(``create_time``). Every version of an event belongs to the same part, so a
+micro-batch reads, merges and rewrites only the parts that it brings events for,
+and the derived tables are recomputed for those parts alone. What a batch costs
+follows from its own events, not from the size of the log or the number of
+batches before it.
+
+The merged parts are first written aside and marked complete; then they replace
+the old ones. A batch that stops on the way is run again by the stream: it takes
+the complete merge if there is one, else it merges anew. A record that is merged
+twice changes nothing, as the latest version of each event wins.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from jobpulse.operators.messages import decode
+from jobpulse.operators.messages import decode, latest_per_event
+from jobpulse.operators.stream_views import added_up, as_log_rows
 from jobpulse.operators.tracking import with_event_time
-from jobpulse.schemas import MESSAGE_SCHEMA
-from jobpulse.sources.tables import read_or_empty
+from jobpulse.schemas import LOG_COLUMNS, LOG_SCHEMA, MESSAGE_SCHEMA
+from jobpulse.sources.files import read_or_empty, remove_folder
 
-RECORDS = "records"
+EVENTS = "events"
 QUARANTINE = "quarantine"
-MARKER = "_date_marker"
+MARKER = "_part_marker"
+PARTS = ["event_date", "bucket"]
+#: Setting for the number of buckets of a date, fixed once a store holds events. A part should hold up to about 1 GB.
+BUCKETS_KEY = "spark.jobpulse.logBuckets"
+DEFAULT_BUCKETS = 4
 
-# A derived table: (name, function from latest event versions of some dates to rows).
-Derivation = tuple[str, Callable[[DataFrame], DataFrame]]
+_ARRIVAL = T.StructType([T.StructField("timestamp", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+                         T.StructField("offset", T.LongType())])
+EVENT_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("arrival", _ARRIVAL),
+                             T.StructField("event_date", T.DateType()), T.StructField("bucket", T.IntegerType())])
+_DONE = T.StructType([T.StructField("id", T.LongType())])
 
+# A derived table: (name, function from events to rows of counts and sums per `by` columns, event_date and others).
+Derivation = tuple[str, Callable[..., DataFrame]]
 
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
 
+def _replace_parts(df: DataFrame, path: str, cols: list[str]) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
-def latest_versions(records: DataFrame) -> DataFrame:
-    """Latest version of each event among stored valid records."""
-    order = ["timestamp", "partition", "offset"]
-    payload = [c for c in records.columns if c not in order + ["create_time"]]
-    best = F.max(F.struct(*order, *payload)).alias("_v")
-    out = records.groupBy("create_time").agg(best)
-    return out.select("create_time", *[F.col(f"_v.{c}").alias(c) for c in order + payload])
+
+def _within(parts: list[Row]) -> Column:
+    """Rows of the given parts, as a condition that prunes folders."""
+    buckets: dict = {}
+    for date, bucket in parts:
+        buckets.setdefault(date, []).append(bucket)
+    tests = [F.col("event_date").eqNullSafe(F.lit(date)) & F.col("bucket").isin(found) for date, found in buckets.items()]
+    return reduce(Column.__or__, tests, F.lit(False))
 
 
 class EventStore:
-    """Record store plus derived per-date tables under one folder."""
+    """The log's events, set-aside records and derived tables under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, derived: list[Derivation] = ()):
         self.spark = spark
         self.root = root
-        self.derived = list(derived)
+        self.derived = dict(derived)
+        self.buckets = int(spark.conf.get(BUCKETS_KEY, str(DEFAULT_BUCKETS)))
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    @staticmethod
-    def _decoded(batch: DataFrame, batch_id: int) -> DataFrame:
-        dec = with_event_time(decode(batch, keep=("topic", "partition", "offset", "timestamp")))
-        return dec.drop("event_micros").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def events(self) -> DataFrame:
+        """All events: the log's columns, the arrival of streamed ones, and the part."""
+        return read_or_empty(self.spark, self.path(EVENTS), EVENT_SCHEMA)
+
+    def log(self) -> DataFrame:
+        """The tracking log as it stands."""
+        return self.events().select(*LOG_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """Records that could not be decoded."""
+        return read_or_empty(self.spark, self.path(QUARANTINE), self._bad(self._decoded(self._nothing(), 0)).schema)
+
+    def table(self, name: str) -> DataFrame:
+        """A derived table, its parts added up."""
+        empty = self._derive(name, self.events().limit(0))
+        rows = read_or_empty(self.spark, self.path(name), empty.schema).where(~F.col(MARKER)).drop(MARKER)
+        return added_up(rows.drop("bucket"))
+
+    def _nothing(self) -> DataFrame:
+        return self.spark.createDataFrame([], MESSAGE_SCHEMA)
 
     @staticmethod
-    def _good(decoded: DataFrame) -> DataFrame:
-        return decoded.where(F.col("reject_reason").isNull()).drop("reject_reason", "event_time")
+    def _decoded(batch: DataFrame, batch_id: int) -> DataFrame:
+        return decode(batch, keep=("topic", "partition", "offset", "timestamp")).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     @staticmethod
     def _bad(decoded: DataFrame) -> DataFrame:
         return decoded.where(F.col("reject_reason").isNotNull()) \
             .select("topic", "partition", "offset", "timestamp", "reject_reason", "batch_id")
 
-    def _nothing(self) -> DataFrame:
-        """A decoded batch without records: gives every table its schema before the first write."""
-        return self._decoded(self.spark.createDataFrame([], MESSAGE_SCHEMA), 0)
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        """Log rows (with `arrival`) and the part that each belongs to."""
+        dated = with_event_time(rows).withColumn("bucket", F.pmod(F.xxhash64("create_time"), F.lit(self.buckets)).cast("int"))
+        return dated.select(*EVENT_SCHEMA.names)
 
-    def records(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path(RECORDS), self._good(self._nothing()).schema)
+    def _derive(self, name: str, events: DataFrame) -> DataFrame:
+        timed = with_event_time(events.drop("event_date"))
+        return self.derived[name](timed, by=("bucket",)).withColumn(MARKER, F.lit(False))
 
-    def quarantine(self) -> DataFrame:
-        """Records that could not be decoded."""
-        return read_or_empty(self.spark, self.path(QUARANTINE), self._bad(self._nothing()).schema)
+    def import_log(self, log: DataFrame) -> None:
+        """Take over the rows of an existing log, once; later calls change nothing."""
+        if not read_or_empty(self.spark, self.path("imported"), _DONE).isEmpty():
+            return
+        rows = self._in_parts(log.withColumn("arrival", F.lit(None).cast(_ARRIVAL)))
+        rows.hint("rebalance", *PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(self.path(EVENTS))
+        self._mark_done("imported")
 
-    def table(self, name: str) -> DataFrame:
-        """A derived table, without the per-date marker rows."""
-        empty = dict(self.derived)[name](latest_versions(self._good(self._nothing()).drop("batch_id")))
-        rows = read_or_empty(self.spark, self.path(name), empty.withColumn(MARKER, F.lit(False)).schema)
-        return rows.where(~F.col(MARKER)).drop(MARKER)
+    def _mark_done(self, name: str) -> None:
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(self.path(name))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: store the batch, then refresh the dates it touched."""
-        dec = self._decoded(batch, batch_id).persist()
-        try:
-            _overwrite_partitions(self._bad(dec), self.path(QUARANTINE), "batch_id")
-            good = self._good(dec)
-            _overwrite_partitions(good, self.path(RECORDS), "event_date", "batch_id")
-            if self.derived:
-                dates = [r[0] for r in good.select("event_date").distinct().collect()]
-                self.refresh(dates)
-        finally:
-            dec.unpersist()
-
-    def refresh(self, dates: list) -> None:
-        """Recompute the derived tables for the given event dates (None = no date)."""
-        if not dates:
-            return
-        recs = self.records().drop("batch_id")
-        known = [d for d in dates if d is not None]
-        cond = F.col("event_date").isin(known) if known else F.lit(False)
-        if None in dates:
-            cond = cond | F.col("event_date").isNull()
-        latest = latest_versions(recs.where(cond))
-        touched = self.spark.createDataFrame([(d,) for d in dates], "event_date date")
-        for name, fn in self.derived:
-            rows = fn(latest).withColumn(MARKER, F.lit(False))
-            # One marker row per touched date, so a date whose rows all vanished
-            # (an event replayed with another action) is still overwritten.
-            markers = touched.select(
-                *[(F.col("event_date") if c == "event_date" else F.lit(None).cast(t)).alias(c)
-                  for c, t in rows.dtypes if c != MARKER], F.lit(True).alias(MARKER))
-            _overwrite_partitions(rows.unionByName(markers), self.path(name), "event_date")
+        """foreachBatch body: set bad records aside, merge the others into their parts, refresh what derives from these."""
+        aside = f"merge-{batch_id}"
+        if read_or_empty(self.spark, self.path(f"{aside}/done"), _DONE).isEmpty():
+            decoded = self._decoded(batch, batch_id).persist()
+            try:
+                _replace_parts(self._bad(decoded), self.path(QUARANTINE), ["batch_id"])
+                newest = latest_per_event(decoded.where(F.col("reject_reason").isNull()))
+                rows = as_log_rows(newest, F.struct("timestamp", "partition", "offset").cast(_ARRIVAL).alias("arrival"))
+                self._merged(self._in_parts(rows)).write.mode("overwrite").partitionBy(*PARTS).parquet(self.path(f"{aside}/events"))
+                self._mark_done(f"{aside}/done")
+            finally:
+                decoded.unpersist()
+        merged = read_or_empty(self.spark, self.path(f"{aside}/events"), EVENT_SCHEMA)
+        _replace_parts(merged, self.path(EVENTS), PARTS)
+        for name in self.derived:
+            rows = self._derive(name, merged)
+            # A marker in each part: one without rows any more (an event came again with another action) is replaced as well.
+            markers = merged.select(*PARTS).distinct().select(
+                *[(F.col(c) if c in PARTS else F.lit(None).cast(t)).alias(c) for c, t in rows.dtypes if c != MARKER], F.lit(True).alias(MARKER))
+            _replace_parts(rows.unionByName(markers).hint("rebalance", *PARTS), self.path(name), PARTS)
+        remove_folder(self.spark, self.path(aside))
+
+    def _merged(self, new: DataFrame) -> DataFrame:
+        """The parts that `new` events belong to, after taking them in.
+
+        An event's latest arrival replaces all its rows of the log; rows of other
+        events stay as they are.
+        """
+        parts = new.select(*PARTS).distinct().collect()  # at most the folders of the table
+        held = self.events().where(_within(parts))
+        ids = new.select("create_time")
+        rivals = held.where(F.col("arrival").isNotNull()).join(ids, "create_time", "left_semi")
+        latest = new.unionByName(rivals).groupBy("create_time").agg(F.max_by(F.struct(*new.columns), "arrival").alias("event")).select("event.*")
+        return held.join(ids, "create_time", "left_anti").unionByName(latest).hint("rebalance", *PARTS)
 
     def run(self, source: DataFrame, checkpoint: str | None = None,
             available_now: bool = True, processing_time: str | None = None):

@@ -10,6 +10,7 @@ from jobpulse.operators import journeys
 from jobpulse.plans import core, lake, models, warehouse
 from jobpulse.schemas import LOG_COLUMNS, LOG_SCHEMA
 from jobpulse.sources.tables import FORMAT_KEY, Tables, table_path
+from jobpulse.streaming.store import EventStore
 from tests.compare import rows_of
 from tests.conftest import data_dir
 
@@ -51,7 +52,7 @@ def test_whole_run_loads_the_log_after_ingestion(spark, scratch):
     got = warehouse.ingest_and_load(spark, base, work_dir=f"{scratch}/work", out_dir=f"{scratch}/facts")
     source = Tables(spark, base)
     source.jobs().write.parquet(table_path(f"{scratch}/after", "job"))
-    spark.read.parquet(f"{scratch}/work/log_tracking").write.parquet(table_path(f"{scratch}/after", "log_tracking"))
+    EventStore(spark, f"{scratch}/work").log().write.parquet(table_path(f"{scratch}/after", "log_tracking"))
     cutoff = warehouse.load_cutoff(spark, base).first()["cutoff"]
     want = core.hourly_facts(spark, f"{scratch}/after", cutoff)
     shared = [c for c in want.columns if c in got.columns]
