@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators.funnel import hourly_funnel
 from jobpulse.operators.joins import broadcast_if_small
-from jobpulse.operators.tracking import (EXACT, has_event_time, is_tracked, tracked_events)
-from jobpulse.schemas import FACT_COLUMNS, WAREHOUSE_SCHEMA
+from jobpulse.operators.tracking import (EXACT, distinct_rows, has_event_time, is_tracked, tracked_events)
+from jobpulse.schemas import EVENT_FIELDS, FACT_COLUMNS, WAREHOUSE_SCHEMA
+from jobpulse.session import new_scratch_dir
 
 # Cutoff used when the warehouse holds no load yet.
 DEFAULT_CUTOFF = "1998-01-01 23:59:59"
@@ -83,6 +84,21 @@ def stamp(facts: DataFrame, load_time: str | Column, source_tag: str = SOURCE_TA
     }).select(*FACT_COLUMNS)
 
 
+def load_rows(log: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """A load's distinct tracked rows, with the analytic columns only, and those of them without an event time.
+
+    Both come from one scan of the log, whose result is stored. The second ones
+    have all columns of the log and a reason.
+    """
+    spark = log.sparkSession
+    rejected = F.when(~has_event_time(), F.struct(*log.columns)).alias("rejected")
+    rows = distinct_rows(log.where(load_window(cutoff) & is_tracked()), (*EVENT_FIELDS, rejected))
+    path = new_scratch_dir(spark, "load_rows")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    return rows.drop("rejected"), rows.where("rejected is not null").select("rejected.*", F.lit("bad_create_time").alias("reason"))
+
+
 def build_hourly_facts(log: DataFrame, jobs: DataFrame, load_time: str | Column,
                        cutoff: str | None = DEFAULT_CUTOFF, precision: str = EXACT,
                        keep_idle_jobs: bool = True, before: str | None = None,

@@ -35,7 +35,7 @@ def row_content(df: DataFrame) -> Column:
     return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
 
 
-def distinct_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def distinct_rows(df: DataFrame, columns: Iterable[str | Column]) -> DataFrame:
     """Identical rows once (all columns compared, nulls equal), reduced to ``columns``.
 
     Only ``columns`` and a SHA-256 of the whole row are shuffled.

@@ -91,9 +91,9 @@ def hourly_facts(spark: SparkSession, base_dir: str, cutoff: str = facts_ops.DEF
     """
     use_utc(spark)
     t = Tables(spark, base_dir)
-    build = facts_ops.build_hourly_facts(t.log(), t.jobs(), load_time, cutoff)
-    build.rejects.write.mode("append").parquet(rejects_path or new_scratch_dir(spark, "hourly_facts_rejects"))
-    return build.facts
+    rows, rejects = facts_ops.load_rows(t.log(), cutoff)
+    rejects.write.mode("append").parquet(rejects_path or new_scratch_dir(spark, "hourly_facts_rejects"))
+    return facts_ops.build_hourly_facts(rows, t.jobs(), load_time, cutoff, log_is_distinct=True).facts
 
 
 def hourly_facts_float32(spark: SparkSession, base_dir: str,

@@ -21,11 +21,13 @@ def tracking_validation(spark: SparkSession, base_dir: str,
     The failing rows, all columns and the reason, are also appended to the
     quarantine table at ``quarantine_path``, by default a fresh folder.
     """
-    log = _t(spark, base_dir).log()
-    bad = ops.validation_reason(log)
-    bad.where(bad.reason.isNotNull()).write.mode("append").parquet(
-        quarantine_path or new_scratch_dir(spark, "tracking_quarantine"))
-    return ops.tracking_validation(log)
+    bad = ops.validation_reason(_t(spark, base_dir).log()).where("reason is not null")
+    own = new_scratch_dir(spark, "tracking_quarantine")  # read back, so that the log is scanned once
+    bad.write.parquet(own)
+    found = spark.read.schema(bad.schema).parquet(own)
+    if quarantine_path:
+        found.write.mode("append").parquet(quarantine_path)
+    return found.select("create_time", "ts", "custom_track", "reason")
 
 
 def action_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every table is a Parquet dataset by default.  The session's
 ``spark.jobpulse.tableFormat`` names another file format, such as ``orc``, which
-must yield the same columns.  Scans are lazy, so Catalyst prunes columns and
+must yield the same columns, and a table can come from another store by its
+connector (see ``read_table``).  Scans are lazy, so Catalyst prunes columns and
 pushes filters into the file reader.
 """
 
@@ -16,6 +17,7 @@ from jobpulse.sources.files import is_there
 from jobpulse.sources.loads import Loads
 
 FORMAT_KEY = "spark.jobpulse.tableFormat"
+SOURCE_KEY = "spark.jobpulse.source"
 LOG = "log_tracking"
 MESSAGES = "tracking_messages"
 JOBS = "job"
@@ -33,6 +35,18 @@ def table_format(spark: SparkSession) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table from its files in `base_dir`, or from the store that the session's settings name.
+
+    ``spark.jobpulse.source.<table>.format`` names a connector, and every
+    ``spark.jobpulse.source.<table>.option.<name>`` is an option of its reader, such
+    as ``keyspace`` and ``table``.
+    """
+    source = f"{SOURCE_KEY}.{name}."
+    connector = spark.conf.get(source + "format", None)
+    if connector:
+        prefix = source + "option."
+        options = {k.removeprefix(prefix): v for k, v in spark.conf.getAll.items() if k.startswith(prefix)}
+        return spark.read.format(connector).options(**options).load()
     fmt = table_format(spark)
     return spark.read.format(fmt).load(table_path(base_dir, name, fmt))
 

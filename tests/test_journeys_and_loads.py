@@ -9,7 +9,7 @@ from jobpulse.functions.event_time import GREGORIAN_TO_UNIX_TICKS, uuid_v1_text
 from jobpulse.operators import journeys
 from jobpulse.plans import core, lake, models, warehouse
 from jobpulse.schemas import LOG_COLUMNS, LOG_SCHEMA
-from jobpulse.sources.tables import FORMAT_KEY, Tables, table_path
+from jobpulse.sources.tables import FORMAT_KEY, SOURCE_KEY, Tables, table_path
 from jobpulse.streaming.store import EventStore
 from tests.compare import rows_of
 from tests.conftest import data_dir
@@ -84,3 +84,22 @@ def test_tables_in_another_file_format(spark, scratch):
         assert rows_of(core.hourly_funnel(spark, scratch).collect()) == want
     finally:
         spark.conf.unset(FORMAT_KEY)
+
+
+def test_the_log_comes_from_a_connector_with_its_options(spark, scratch):
+    base = data_dir("sf0.001")
+    log = Tables(spark, base).log()
+    want = rows_of(core.hourly_funnel(spark, base).collect())
+    log.write.orc(f"{scratch}/log")
+    log.write.parquet(f"{scratch}/log/other.orc_")
+    source = f"{SOURCE_KEY}.log_tracking."
+    settings = {"format": "orc", "option.path": f"{scratch}/log", "option.pathGlobFilter": "*.orc", "option.recursiveFileLookup": "true"}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(source + k, v)
+        got = Tables(spark, "/nowhere").log()
+        assert got.columns == log.columns and got.count() == log.count()
+        assert rows_of(core.hourly_funnel(spark, "/nowhere").collect()) == want
+    finally:
+        for k in settings:
+            spark.conf.unset(source + k)
