@@ -15,13 +15,17 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.llm.common import free_name
+from jobpulse.llm.url_labels import labelled_addresses
+from jobpulse.sources.tables import read_table
 
 GRAM_LENGTHS = (3, 4, 5)
 FEATURES = 1 << 14
+#: Hosts, with their subdomains, and starts of paths; the longest one that fits decides.
+RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -86,3 +90,12 @@ def judged(pages: DataFrame, model: PipelineModel, rules: Iterable[tuple[str, st
     return scored.select(f"{own}.*", F.struct(
         "host", "path", rule["rule"].alias("rule"),
         F.coalesce(rule["verdict"], F.when(score > 0.5, "block").otherwise("allow")).alias("verdict"), score.alias("score")).alias(into))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str, rules: Iterable[tuple[str, str]] = RULES) -> DataFrame:
+    """Host, path, fitting rule, verdict and score for the address of every row of `pages`.
+
+    The model is trained on the addresses of `url_labels`.
+    """
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return judged(pages, trained(labelled_addresses(spark)), rules).select("page_id", "address.*")
