@@ -1,8 +1,9 @@
 """Find credentials in texts, also under layers of encoding.
 
 The plain text is scanned first. Then URL and Unicode escapes are replaced by
-what they stand for, which gives the next layer; it is scanned and unwrapped in
-turn, until a layer holds nothing encoded or has been seen before. Base64 runs
+what they stand for, escapes of escapes in the same pass; this gives the next
+layer, which is scanned and unwrapped in turn, until a layer holds nothing
+encoded or has been seen before. Base64 runs
 (with what is compressed inside them) wait until no escapes are left, as escapes
 may stand for some of their characters. Spans found in a layer are mapped back
 to the characters of the original text that they came from.
@@ -27,7 +28,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm.common import read_documents, small_batches
+from jobpulse.llm.common import free_name, read_documents, small_batches
 
 #: In the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex")
@@ -38,6 +39,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 STEMS = ("passw", "secret", "token", "api")
 
 ESCAPES = re.compile(r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-f]{4})+)")
+#: An escape that ends a text, and the beginning of one there.
+LAST_ESCAPE = re.compile(r"(?:%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4}))\Z")
+OPEN_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]?|\\(?:u[0-9A-Fa-f]{0,3})?)\Z")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 #: A run that an escape follows: the escape may belong to it or not, so both are tried.
 BEFORE_ESCAPE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4})")
@@ -191,6 +195,42 @@ def _unescaped(match: re.Match) -> tuple[str, int, int] | None:
     return (text, *ratio) if _is_text(text) else None
 
 
+def _settled(source: str, at: int, stop: int) -> tuple[list[tuple[int, int, str, int, int]], int]:
+    """Escapes that stand for parts of other escapes, undone in one pass from `at` to `stop` or beyond.
+
+    ASCII characters are put on a stack; when its top is an escape, what this
+    stands for takes its place, and may complete another one. Returns the pieces
+    decoded, as `Layer` takes them, and where the pass ended.
+    """
+    stack: list[tuple[str, int, int]] = []  # character, and the part of the source that it came from
+    while True:
+        top = "".join(c for c, *_ in stack[-6:])
+        found = LAST_ESCAPE.search(top)
+        char = chr(int(found[1] or found[2], 16)) if found else ""
+        if found and char.isascii() and _is_text(char):
+            part = stack[-len(found[0]):]
+            del stack[-len(found[0]):]
+            stack.append((char, part[0][1], part[-1][2]))
+        elif at < len(source) and (at < stop or OPEN_ESCAPE.search(top)):
+            stack.append((source[at], at, at + 1))
+            at += 1
+        else:
+            return [(start, end, char, 1, end - start) for char, start, end in stack if end > start + 1], at
+
+
+def _escapes(source: str) -> Iterator[tuple[int, int, str, int, int]]:
+    """Escaped pieces of a text: start, end, plain text, and how many of its characters stand for how many escaped ones."""
+    match = ESCAPES.search(source)
+    while match:
+        found, end = _unescaped(match), match.end()
+        if found and ("%" in found[0] or "\\" in found[0]):
+            pieces, end = _settled(source, match.start(), end)
+            yield from pieces
+        elif found:
+            yield (match.start(), end, *found)
+        match = ESCAPES.search(source, end)
+
+
 def _decoded(match: re.Match) -> tuple[tuple[str, int, int] | None, set[int]]:
     """As `_unescaped`, for a base64 run; and the kinds of credentials in a packed value that stays as it is."""
     piece = match[0]
@@ -210,27 +250,29 @@ def _decoded(match: re.Match) -> tuple[tuple[str, int, int] | None, set[int]]:
 
 
 class Layer:
-    """A text made from another by decoding the pieces of it that match a pattern."""
+    """A text made from another by decoding its escapes or its base64 runs."""
 
-    def __init__(self, source: str, pattern: re.Pattern):
-        parts, at, length = [], 0, 0
+    def __init__(self, source: str, escapes: bool):
         self.starts: list[int] = []  # of each decoded piece in this layer
         self.pieces: list[tuple[int, int, int, int, int]] = []  # its end here; its source's start, end; the ratio
         self.packed: list[Span] = []  # credentials in packed values that stay, as spans of the source
-        for m in pattern.finditer(source):
-            found, kinds = (_unescaped(m), ()) if pattern is ESCAPES else _decoded(m)
-            self.packed += [(m.start(), kind, m.end()) for kind in sorted(kinds)]
-            if found is None:
-                continue
-            text, here, there = found
-            parts += [source[at:m.start()], text]
-            length += m.start() - at
+        parts, at, length = [], 0, 0
+        for start, end, text, here, there in _escapes(source) if escapes else self._base64(source):
+            parts += [source[at:start], text]
+            length += start - at
             self.starts.append(length)
             length += len(text)
-            self.pieces.append((length, m.start(), m.end(), here, there))
-            at = m.end()
+            self.pieces.append((length, start, end, here, there))
+            at = end
         self.text = "".join(parts) + source[at:] if parts else source
 
+    def _base64(self, source: str) -> Iterator[tuple[int, int, str, int, int]]:
+        for m in BASE64.finditer(source):
+            found, kinds = _decoded(m)
+            self.packed += [(m.start(), kind, m.end()) for kind in sorted(kinds)]
+            if found:
+                yield (m.start(), m.end(), *found)
+
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The characters of the source that the characters from `start` to `end` came from."""
         def at(i: int, last: bool) -> int:
@@ -246,10 +288,10 @@ class Layer:
 
 def _layers(text: str) -> list[Layer]:
     """What `text` may stand for, the likeliest last."""
-    escapes = Layer(text, ESCAPES)
+    escapes = Layer(text, escapes=True)
     if not escapes.pieces:
-        return [Layer(text, BASE64)]
-    return [Layer(text, BASE64), escapes] if BEFORE_ESCAPE.search(text) else [escapes]
+        return [Layer(text, escapes=False)]
+    return [Layer(text, escapes=False), escapes] if BEFORE_ESCAPE.search(text) else [escapes]
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -262,11 +304,20 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     spans = {s: 0 for s in plain_spans(text)}
 
     def add(found: list[Span], layers: tuple[Layer, ...], depth: int) -> None:
+        if not found:
+            return
+        starts, reach = [[] for _ in KINDS], [[] for _ in KINDS]  # where known spans start, and how far any goes by then
+        for start, kind, end in sorted(spans):
+            starts[kind].append(start)
+            reach[kind].append(max(end, reach[kind][-1] if reach[kind] else 0))
+        furthest = [0] * len(KINDS)  # of the new spans, which come in order
         for start, kind, end in found:
             for below in reversed(layers):
                 start, end = below.source_span(start, end)
-            if not any(k == kind and s <= start and end <= e for s, k, e in spans):
+            before = bisect_right(starts[kind], start)
+            if end > max(furthest[kind], reach[kind][before - 1] if before else 0):
                 spans[start, kind, end] = depth
+                furthest[kind] = end
 
     waiting, seen = [(layer,) for layer in _layers(text)], {text}
     while waiting:
@@ -281,7 +332,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", into: str = "secrets") -> DataFrame:
-    """`docs` with the array column `into` of the credentials in each whole text."""
+    """`docs` with the array column `into` (longer if the name is taken) of the credentials in each whole text."""
     small_batches(docs.sparkSession)
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,layer:int>>")
@@ -289,7 +340,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text", into: str = "secrets")
         names = ("kind", "start", "end", "layer")
         return pd.Series([[dict(zip(names, s)) for s in find_secrets(t)] for t in texts], dtype=object)
 
-    return docs.withColumn(into, secrets_of(F.col(text_col)))
+    return docs.withColumn(free_name(docs, into), secrets_of(F.col(text_col)))
 
 
 def _listed(spans: Column) -> Column:
