@@ -18,10 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm.common import read_documents, small_batches
+from jobpulse.llm.common import free_name, read_documents, small_batches
 
 ROUNDS = 8
-KINDS = ("email", "date", "card", "phone", "ip", "ssn")
+KINDS = ("email", "date", "card", "phone", "ip", "ssn", "iban")
 FIRST_DAY, DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
 KEY_SETTING = "spark.jobpulse.pseudonymKey"
 
@@ -29,7 +29,8 @@ PRIVATE = re.compile(r"""
     (?P<email> (?<![\w.%+-]) [A-Za-z0-9._%+-]{1,64} (?= @ (?:[A-Za-z0-9-]+\.)+ [A-Za-z]{2,} ) )
   | (?P<date>  (?<![\d/.-]) (?: \d{4}-\d\d-\d\d | \d\d([/.])\d\d\3\d{4} ) (?! [\d/-] ) )
   | (?P<card>  (?<![\w.-]) (?: \d{13,19} | \d{4}(?P<gap>[ -])(?: \d{4}(?P=gap)\d{4}(?P=gap)\d{4} | \d{6}(?P=gap)\d{5} ) ) (?! \d | [.-]\d ) )
-  | (?P<phone> (?<![\w+]) (?: (?:\+\d{1,3}[ .-]?)? \(\d{3}\) [ .-]? \d{3} [ .-] \d{4} | \+\d{8,15}
+  | (?P<iban>  (?<!\w) [A-Z]{2}\d\d (?: [A-Z0-9]{11,30} | (?:[ ][A-Z0-9]{4}){2,7} (?:[ ][A-Z0-9]{1,3})? ) (?!\w) )
+  | (?P<phone> (?<![\w+]) (?: \+\d{1,3} [ ]? \(0\) [ ]? \d{1,5} (?:[ /-]?\d{2,9}){1,4} | (?:\+\d{1,3}[ .-]?)? \(\d{3}\) [ .-]? \d{3} [ .-] \d{4} | \+\d{8,15}
                             | \+\d{1,3} (?: (?:[ -]\d{1,4}){0,2} [ -]\d{5,12} | [ -]\d (?:[ -]\d{2,4}){2,4} | (?:[ -]\d{2,4}){2,4} )
                             | \d{3}(?P<dash>[ .-])\d{3}(?P=dash)\d{4}
                             | 0\d{1,4} [ /-] (?: \d{5,8} | \d{3,4} [ -] \d{3,5} ) | \(0\d{1,4}\) [ -]? \d{5,8}
@@ -78,14 +79,14 @@ def _refilled(form: str, digits: str) -> str:
     return "".join(next(new) if c.isdigit() else c for c in form)
 
 
-def _email(name: str, move: Permutation) -> str:
+def _spelled(name: str, move: Permutation, kind: str) -> str:
     """Letters stay letters and digits digits; capitals keep their places."""
     sizes = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in name]
     value = 0
     for c, n in zip(name.lower(), sizes):
         value = value * n + (int(c) if n == 10 else ord(c) - 97 if n == 26 else 0)
     form = re.sub("[a-z]", "a", re.sub("[0-9]", "0", name.lower()))
-    value, out = move(value, prod(sizes), f"email {form}"), []
+    value, out = move(value, prod(sizes), f"{kind} {form}"), []
     for c, n in zip(reversed(name), reversed(sizes)):
         value, d = divmod(value, n)
         new = str(d) if n == 10 else chr(97 + d) if n == 26 else c
@@ -93,6 +94,23 @@ def _email(name: str, move: Permutation) -> str:
     return "".join(reversed(out))
 
 
+def _email(name: str, move: Permutation) -> str:
+    return _spelled(name, move, "email")
+
+
+def _iban(text: str, move: Permutation) -> str | None:
+    """The country stays; the check digits are made anew."""
+    def rest(account: str, check: str) -> int:
+        return int("".join(str(int(c, 36)) for c in account + text[:2] + check)) % 97
+
+    account = text[4:].replace(" ", "")
+    if rest(account, text[2:4]) != 1:
+        return None
+    account = _spelled(account, move, f"iban {text[:2]}")
+    new = iter(f"{98 - rest(account, '00'):02}{account}")
+    return text[:2] + "".join(c if c == " " else next(new) for c in text[2:])
+
+
 def _date(text: str, move: Permutation) -> str | None:
     """Day first, or month first where only that gives a date; these move among their like."""
     parts = [int(p) for p in re.split("[/.-]", text)]
@@ -124,7 +142,7 @@ def _card(text: str, move: Permutation) -> str | None:
 
 def _phone(text: str, move: Permutation) -> str:
     """The country code stays where it stands apart, and so does the zero before an area code."""
-    code = re.match(r"\+\d{1,3}(?=\D)" if THREE_THREE_FOUR.fullmatch(text) else r"\+\d{1,3}(?=\D)|\(?0", text)
+    code = re.match(r"\+\d{1,3}(?=\D)" if THREE_THREE_FOUR.fullmatch(text) else r"\+\d{1,3} ?\(0\)|\+\d{1,3}(?=\D)|\(?0", text)
     kept = code[0] if code else ""
     digits = re.sub(r"\D", "", text[len(kept):])
     n = len(digits)
@@ -149,7 +167,7 @@ def _ssn(text: str, move: Permutation) -> str | None:
     return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
 
 
-MOVES = {"email": _email, "date": _date, "card": _card, "phone": _phone, "ip": _ip, "ssn": _ssn}
+MOVES = {"email": _email, "date": _date, "card": _card, "phone": _phone, "ip": _ip, "ssn": _ssn, "iban": _iban}
 
 
 def replaced(text: str | None, move: Permutation) -> tuple[str | None, dict[str, int]]:
@@ -171,7 +189,7 @@ def replaced(text: str | None, move: Permutation) -> tuple[str | None, dict[str,
 
 
 def pseudonymized(docs: DataFrame, key: str, text_col: str = "text", into: str = "private", back: bool = False) -> DataFrame:
-    """`docs` with the struct column `into`: the new text and the count of each kind.
+    """`docs` with the struct column `into` (longer if the name is taken): the new text and the count of each kind.
 
     `back` turns pseudonyms made with the same key into the first values. Null
     and empty texts stay as they are.
@@ -185,7 +203,7 @@ def pseudonymized(docs: DataFrame, key: str, text_col: str = "text", into: str =
         return pd.DataFrame({"text": pd.Series([t for t, _ in found], dtype=object)}
                             | {k: pd.Series([c[k] for _, c in found], dtype="int64") for k in KINDS})
 
-    return docs.withColumn(into, with_pseudonyms(F.col(text_col)))
+    return docs.withColumn(free_name(docs, into), with_pseudonyms(F.col(text_col)))
 
 
 def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:

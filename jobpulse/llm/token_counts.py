@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm.common import read_documents, small_batches
+from jobpulse.llm.common import free_name, read_documents, small_batches
 
 TOKEN_LIMIT = 1024
 #: Strings whose counts a worker remembers (about 150 MB); it starts afresh beyond.
@@ -136,7 +136,7 @@ def _counter(tokenizer_json: str) -> TokenCounter:
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", into: str = "n_tokens") -> DataFrame:
-    """`docs` with the number of tokens of each text; null and empty texts have none."""
+    """`docs` with the number of tokens of each text in `into` (longer if the name is taken); null and empty texts have none."""
     spark = docs.sparkSession
     small_batches(spark)
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -148,7 +148,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "tex
         for batch in texts:
             yield pd.Series([counter.count(t) for t in batch], dtype="int64")
 
-    return docs.withColumn(into, count(F.col(text_col)))
+    return docs.withColumn(free_name(docs, into), count(F.col(text_col)))
 
 
 def token_counts(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:

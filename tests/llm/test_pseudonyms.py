@@ -46,7 +46,7 @@ def test_round_trip_and_formats():
 def test_national_phones_grouped_cards_and_month_first_dates():
     rng = random.Random(3)
     phones = ["555-123-4567", "555.123.4567", "030 123 4567", "030 1234567", "0171/2345678", "(030) 1234567", "020 7946 0958", "01 23 45 67 89",
-              "+49 30 1234567", "+49 171 2345678", "+1 5551234567", "+33 1 23 45 67 89", "+49 4101 12345"]
+              "+49 30 1234567", "+49 171 2345678", "+1 5551234567", "+33 1 23 45 67 89", "+49 4101 12345", "+49 (0)30 1234567", "+44 (0)20 7946 0958", "+49(0)171-2345678"]
     c = card(rng, 15)
     values = [(p, "phone") for p in phones] + [(f"{c[:4]}{gap}{c[4:10]}{gap}{c[10:]}", "card") for gap in " -"]
     values += [(f"{month:02}{gap}{day}{gap}1999", "date") for month in (2, 12) for day in (13, 28) for gap in "/."]
@@ -80,3 +80,23 @@ def test_column(spark):
     back = ps.pseudonymized(new.select("doc_id", "private.text"), "k", back=True)
     assert [r.private.text for r in back.orderBy("doc_id").collect()] == [r[1] for r in rows]
     assert ps.pseudonymized(docs.limit(0), "k").count() == 0
+
+
+def test_bank_accounts_keep_country_and_valid_check_digits():
+    def valid(iban):
+        return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    known = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606"]  # printed in many manuals
+    for value in known:
+        text = f"é {value}, {value}."
+        new, counts = ps.replaced(text, ps.Permutation(KEY))
+        assert counts["iban"] == 2 and value not in new and form(new) == form(text)
+        assert valid(new[2:2 + len(value)].replace(" ", "")) and new[2:4] == value[:2]
+        assert ps.replaced(new, ps.Permutation(KEY, back=True))[0] == text
+        wrong = value[:-1] + ("1" if value[-1] != "1" else "2")
+        assert ps.replaced(wrong, ps.Permutation(KEY))[1]["iban"] == 0
+
+
+def test_a_callers_column_stays(spark):
+    docs = spark.createDataFrame([(1, "mail ann@example.com", "mine")], "doc_id long, text string, private string")
+    out = ps.pseudonymized(docs, "key").first()
+    assert out.private == "mine" and out.private_.email == 1
