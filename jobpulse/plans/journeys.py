@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobpulse.operators import credit, related
 from jobpulse.operators import journeys as ops
 from jobpulse.session import use_utc
 from jobpulse.sources.tables import Tables
@@ -27,3 +28,13 @@ def repeat_click_spend(spark: SparkSession, base_dir: str, window_minutes: int =
 def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many users of each weekly cohort come back in later weeks."""
     return ops.user_retention(_log(spark, base_dir))
+
+
+def related_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each job, the ten jobs that most share its users."""
+    return related.related_jobs(_log(spark, base_dir), Tables(spark, base_dir).jobs())
+
+
+def multi_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversions shared among all publishers whose clicks led to them."""
+    return credit.multi_touch_attribution(_log(spark, base_dir))
