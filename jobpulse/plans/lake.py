@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.operators import facts as facts_ops
 from jobpulse.operators import lake as ops
-from jobpulse.operators import stand_ins, synthetic, text_export
+from jobpulse.operators import deidentified, stand_ins, synthetic, text_export
 from jobpulse.plans.core import DEFAULT_LOAD_TIME
 from jobpulse.session import new_scratch_dir, use_utc
 from jobpulse.sources.tables import LOG, Tables, table_path
@@ -91,3 +92,15 @@ def lifelike_events(spark: SparkSession, base_dir: str, n: int | None = None, se
     """
     use_utc(spark)
     return stand_ins.lifelike_events(Tables(spark, base_dir).log(), n, seed)
+
+
+def deidentified_log(spark: SparkSession, base_dir: str, key: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """A copy of the log that analysts outside the company may use; written to ``out_dir``, by default a fresh folder.
+
+    Copies made with the same ``key`` can be joined by user. Without one, a key
+    is drawn that nobody gets to know, so the copy stands for itself.
+    """
+    rows = deidentified.deidentified(Tables(spark, base_dir).log(), key or secrets.token_hex(32))
+    out = out_dir or new_scratch_dir(spark, "deidentified_log")
+    rows.write.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
