@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,9 +137,8 @@ def heavy_hitter_jobs(log: DataFrame, min_share: float = 0.01, error: float = 0.
 
 # ---- sessions -------------------------------------------------------------------------
 
-def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
-                  bucket_micros: int = SESSION_BUCKET_MICROS) -> DataFrame:
-    """Sessions per user: a new one starts after more than ``gap`` of inactivity.
+def in_sessions(events: DataFrame, gap_micros: int, bucket_micros: int) -> DataFrame:
+    """Events (uid, event_micros, ...) with the start of their session in ``_session``.
 
     Ordering all of a user's events in one task would put a hot user on one
     executor, so events are ordered within a user's short time buckets only.  Two small
@@ -147,13 +147,10 @@ def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
     latest session start so far (which session do a bucket's leading events
     continue?).  The summaries have one row per bucket in which a user is active.
     """
-    rows = timed_rows(log, extra_filter=F.col("uid").isNotNull(), more=("uid",))
-    ev = rows.select("uid", "event_micros", "event_time", "custom_track",
-                     _zero("job_id").alias("job_id"))
-    ev = ev.withColumn("_b", F.floor(F.col("event_micros") / F.lit(bucket_micros)).cast("bigint"))
+    ev = events.withColumn("_b", F.floor(F.col("event_micros") / F.lit(bucket_micros)).cast("bigint"))
     # The narrow, de-duplicated events feed three branches below; a checkpoint in
     # the shared checkpoint folder computes them once and cuts the lineage.
-    scratch_root(log.sparkSession)
+    scratch_root(events.sparkSession)
     ev = ev.checkpoint()
 
     buckets = ev.groupBy("uid", "_b").agg(F.max("event_micros").alias("_bmax"))
@@ -172,8 +169,15 @@ def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
     before = by_user.rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_carried", F.last("_last_start", ignorenulls=True).over(before)) \
         .drop("_last_start")
-    ev = ev.join(starts, ["uid", "_b"]).withColumn("_session", F.coalesce("_open", "_carried"))
+    return ev.join(starts, ["uid", "_b"]).withColumn("_session", F.coalesce("_open", "_carried"))
+
 
+def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
+                  bucket_micros: int = SESSION_BUCKET_MICROS) -> DataFrame:
+    """Sessions per user: a new one starts after more than ``gap`` of inactivity."""
+    rows = timed_rows(log, extra_filter=F.col("uid").isNotNull(), more=("uid",))
+    ev = in_sessions(rows.select("uid", "event_micros", "event_time", "custom_track", _zero("job_id").alias("job_id")),
+                     gap_micros, bucket_micros)
     out = ev.groupBy("uid", "_session").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
@@ -181,3 +185,22 @@ def user_sessions(log: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
         F.count(F.when(F.col("custom_track").isin("qualified", "unqualified"), 1)).alias("applications"),
         F.count_distinct("job_id").alias("jobs"))
     return out.drop("_session")
+
+
+def action_sequences(log: DataFrame, least_share: float = 0.01, longest: int = 5) -> DataFrame:
+    """(sequence, visits, share): sequences of actions that at least ``least_share`` of all visits contain.
+
+    A visit is a session of two or more tracked events; others may lie between the
+    actions of a sequence. A robot repeats one action without end, so runs are cut
+    to ``longest`` actions, which leaves all sequences of that length as they are.
+    """
+    rows = tracked_events(log, extra_filter=F.col("uid").isNotNull(), more=("uid",))
+    ev = in_sessions(rows.select("uid", "event_micros", "custom_track"), SESSION_GAP_MICROS, SESSION_BUCKET_MICROS)
+    ordered = F.sort_array(F.collect_list(F.struct("event_micros", "custom_track")))["custom_track"]
+    visits = ev.groupBy("uid", "_session").agg(ordered.alias("actions")).where(F.size("actions") > 1)
+    before = lambda i: F.slice("actions", F.greatest(i - longest + 1, F.lit(1)), F.lit(longest + 1))
+    cut = F.filter("actions", lambda a, i: (i < longest) | (F.size(F.array_distinct(before(i))) > 1))
+    visits = visits.select(F.transform(cut, lambda a: F.array(a)).alias("actions")).checkpoint()
+    total = visits.count()
+    found = PrefixSpan(minSupport=least_share, maxPatternLength=longest, sequenceCol="actions").findFrequentSequentialPatterns(visits)
+    return found.select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("visits"), (F.col("freq") / F.lit(max(total, 1))).alias("share"))

@@ -37,3 +37,8 @@ def heavy_hitter_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """User sessions split by 30 minutes of inactivity."""
     return ops.user_sessions(_log(spark, base_dir))
+
+
+def action_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of actions common in users' visits."""
+    return ops.action_sequences(_log(spark, base_dir))

@@ -1,6 +1,7 @@
 """Sketch-based jobs against exact answers, and sessions against a brute force."""
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -114,3 +115,30 @@ def test_heavy_hitters_on_log_against_exact_counts(spark):
     assert all(exact[j] >= 0.009 * total for j in out)
     assert all(abs(out[j].clicks_est - exact[j]) <= 0.001 * total for j in out)
     assert all(abs(out[j].share_est - out[j].clicks_est / total) < 1e-12 for j in out)
+
+
+def test_common_sequences_equal_a_search_through_all_visits(spark):
+    log = Tables(spark, data_dir("odd")).log()
+    users = defaultdict(set)
+    for r in tracked_events(log, more=("uid",)).where("uid is not null").withColumn("row", F.monotonically_increasing_id()).collect():
+        users[r.uid].add((r.event_micros, r.custom_track, r.row))
+    visits = []
+    for events in users.values():
+        last = None
+        for at, action, _ in sorted(events):
+            if last is None or at - last > 30 * 60 * 1_000_000:
+                visits.append([])
+            visits[-1].append(action)
+            last = at
+    visits = [v for v in visits if len(v) > 1]
+    counts = Counter()
+    for visit in visits:
+        held = {()}
+        for action in visit:
+            held |= {(*s, action) for s in held if len(s) < 5}
+        counts.update(held - {()})
+    want = {s: n for s, n in counts.items() if n >= 0.01 * len(visits)}
+    got = activity.action_sequences(log).collect()
+    assert {tuple(r.sequence): r.visits for r in got} == want and len(got) == len(want)
+    assert all(abs(r.share - r.visits / len(visits)) < 1e-12 for r in got)
+    assert activity.action_sequences(log.limit(0)).count() == 0
