@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpulse.operators.journeys import BUCKET_MICROS, _user_actions
+from jobpulse.operators.journeys import BUCKET_MICROS, user_actions
 
 #: Ends and start of a journey, beside publisher ids.
 START, CONVERTED, LOST = "start", "converted", "lost"
@@ -84,7 +84,7 @@ def multi_touch_attribution(log: DataFrame) -> DataFrame:
     large as the square of the number of publishers at most.
     """
     spark = log.sparkSession
-    events = _user_actions(log, ("click", "conversion"))
+    events = user_actions(log, ("click", "conversion"))
     steps = {(r["from"], r["to"]): r["steps"] for r in journey_steps(events).collect()}
     conversions = events.where(F.col("custom_track") == "conversion").count()
     journeys = sum(n for (_, to), n in steps.items() if to == CONVERTED)

@@ -18,7 +18,7 @@ from jobpulse.operators.funnel import hourly_funnel
 from jobpulse.operators.joins import broadcast_if_small
 from jobpulse.operators.tracking import (EXACT, distinct_rows, has_event_time, is_tracked, tracked_events)
 from jobpulse.schemas import EVENT_FIELDS, FACT_COLUMNS, WAREHOUSE_SCHEMA
-from jobpulse.session import new_scratch_dir
+from jobpulse.session import stored
 
 # Cutoff used when the warehouse holds no load yet.
 DEFAULT_CUTOFF = "1998-01-01 23:59:59"
@@ -90,12 +90,8 @@ def load_rows(log: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> tuple[Data
     Both come from one scan of the log, whose result is stored. The second ones
     have all columns of the log and a reason.
     """
-    spark = log.sparkSession
     rejected = F.when(~has_event_time(), F.struct(*log.columns)).alias("rejected")
-    rows = distinct_rows(log.where(load_window(cutoff) & is_tracked()), (*EVENT_FIELDS, rejected))
-    path = new_scratch_dir(spark, "load_rows")
-    rows.write.parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
+    rows = stored(distinct_rows(log.where(load_window(cutoff) & is_tracked()), (*EVENT_FIELDS, rejected)), "load_rows")
     return rows.drop("rejected"), rows.where("rejected is not null").select("rejected.*", F.lit("bad_create_time").alias("reason"))
 
 

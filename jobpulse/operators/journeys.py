@@ -17,7 +17,7 @@ BUCKET_MICROS = 3_600 * 1_000_000
 REPEAT_MICROS = 30 * 60 * 1_000_000
 
 
-def _user_actions(log: DataFrame, actions: tuple[str, ...]) -> DataFrame:
+def user_actions(log: DataFrame, actions: tuple[str, ...]) -> DataFrame:
     """Distinct events of the actions, narrow and computed once for several uses."""
     scratch_root(log.sparkSession)
     zero = F.lit(0).cast("bigint")
@@ -33,7 +33,7 @@ def conversion_attribution(log: DataFrame, bucket_micros: int = BUCKET_MICROS) -
     same job (the smallest publisher id among clicks at that time).  Conversions
     without such a click are credited to a null publisher.
     """
-    events = _user_actions(log, ("click", "conversion"))
+    events = user_actions(log, ("click", "conversion"))
     known = F.col("uid").isNotNull() & F.col("job_id").isNotNull()
     click = F.when(F.col("custom_track") == "click",
                    F.struct(F.col("event_micros").alias("at"), (-F.col("publisher_id")).alias("minus_publisher")))
@@ -67,7 +67,7 @@ def repeat_click_spend(log: DataFrame, window_micros: int = REPEAT_MICROS) -> Da
     the window.  With buckets as long as the window, the first click of its
     bucket and the last click of the bucket before tell.
     """
-    clicks = _user_actions(log, ("click",))
+    clicks = user_actions(log, ("click",))
     keyed = clicks.where(F.col("uid").isNotNull() & F.col("job_id").isNotNull()) \
         .withColumn("_bucket", F.floor(F.col("event_micros") / F.lit(window_micros)))
     key = ["uid", "job_id", "_bucket"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators.joins import broadcast_if_small
 from jobpulse.operators.tracking import is_tracked
-from jobpulse.session import new_scratch_dir
+from jobpulse.session import stored
 
 SUGGESTIONS = 10
 #: Users with more jobs than this may count by bits, the busiest ones first.
@@ -25,12 +25,6 @@ MOST_BITS = 12
 BLOCK_JOBS = 256
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _shared_by_pairs(clicks: DataFrame, block_jobs: int) -> DataFrame:
     """(a, b, shared) for every two jobs with common users, a < b, from distinct (uid, job_id, n_jobs)."""
     blocks = F.ceil(F.col("n_jobs") / block_jobs).cast("int")
@@ -52,11 +46,11 @@ def related_jobs(log: DataFrame, jobs: DataFrame, suggestions: int = SUGGESTIONS
                  most_bits: int = MOST_BITS, block_jobs: int = BLOCK_JOBS) -> DataFrame:
     """For each job the others that share most of its users, best first; ties by overlap, then by id."""
     clicks = log.where(is_tracked(actions=("click",)) & F.col("uid").isNotNull()).select("uid", "job_id").distinct()
-    clicks = _stored(clicks.join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_semi"), "clicked_jobs")
+    clicks = stored(clicks.join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_semi"), "clicked_jobs")
     degrees = clicks.groupBy("uid").agg(F.count("*").alias("n_jobs"))
     busy = [r.uid for r in degrees.where(F.col("n_jobs") > busy_jobs).orderBy(F.desc("n_jobs"), "uid").limit(most_bits).collect()]
     bits = F.bit_or(sum((F.when(F.col("uid") == u, 1 << k).otherwise(0) for k, u in enumerate(busy)), F.lit(0)))
-    known = _stored(clicks.groupBy("job_id").agg(F.count("*").alias("users"), bits.alias("bits")), "clicked_job_users")
+    known = stored(clicks.groupBy("job_id").agg(F.count("*").alias("users"), bits.alias("bits")), "clicked_job_users")
 
     others = clicks.where(~F.col("uid").isin(busy)).join(degrees, "uid")
     pairs = _shared_by_pairs(others, block_jobs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobpulse.operators import quality as ops
-from jobpulse.session import new_scratch_dir, use_utc
+from jobpulse.session import stored, use_utc
 from jobpulse.sources.tables import Tables
 
 
@@ -22,9 +22,7 @@ def tracking_validation(spark: SparkSession, base_dir: str,
     quarantine table at ``quarantine_path``, by default a fresh folder.
     """
     bad = ops.validation_reason(_t(spark, base_dir).log()).where("reason is not null")
-    own = new_scratch_dir(spark, "tracking_quarantine")  # read back, so that the log is scanned once
-    bad.write.parquet(own)
-    found = spark.read.schema(bad.schema).parquet(own)
+    found = stored(bad, "tracking_quarantine")
     if quarantine_path:
         found.write.mode("append").parquet(quarantine_path)
     return found.select("create_time", "ts", "custom_track", "reason")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -73,3 +73,10 @@ def new_scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the scratch root for one run of a job."""
     root = scratch_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a fresh folder of the scratch space and read it back, so that it is computed once."""
+    path = new_scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -35,6 +35,8 @@ def test_flagship_plan_scans_log_once_without_python(spark):
     df.collect()
     # The adaptive plan prints its final plan first, then the initial one.
     plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    scans = [ln for ln in plan.splitlines() if "FileScan" in ln and "log_tracking" in ln]
-    assert len(scans) == 1 and "ReusedExchange" in plan
+    scans = [ln for ln in plan.splitlines() if "FileScan" in ln]
+    # The log was scanned once to store the load's rows; facts read these once, and jobs twice (with and without events).
+    assert not any("log_tracking" in ln for ln in scans)
+    assert len([ln for ln in scans if "load_rows" in ln]) == 1 and "ReusedExchange" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan

@@ -44,7 +44,7 @@ def removed(steps, gone):
 
 def test_effects_equal_a_walk_through_the_chain(spark):
     log = Tables(spark, data_dir("sf0.01")).log()
-    events = credit._user_actions(log, ("click", "conversion"))
+    events = credit.user_actions(log, ("click", "conversion"))
     steps = {(r["from"], r["to"]): r["steps"] for r in credit.journey_steps(events).collect()}
     whole = {(r["from"], r["to"]): r["steps"] for r in credit.journey_steps(events, 10**18).collect()}  # one bucket for all time
     assert steps == whole
