@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,29 @@ def test_related_jobs_whatever_the_blocks_and_busy_users(spark, busy_jobs, block
     t = Tables(spark, data_dir("odd"))
     got = related.related_jobs(t.log(), t.jobs(), busy_jobs=busy_jobs, block_jobs=block_jobs)
     assert_same(got, duck(data_dir("odd")), reference_sql("related_jobs"))
+
+
+@pytest.mark.parametrize("busy_jobs", [0, 16, 1000])
+def test_few_pairs_of_busy_users_are_enough(monkeypatch, busy_jobs):
+    rng = np.random.default_rng(1)
+    chance = np.concatenate([np.full(60, 0.7), np.full(600, 0.004)])  # sixty users click most of the jobs
+    clicked = rng.random((400, len(chance))) < chance * rng.uniform(0.2, 1.4, (400, 1))
+    clicked[:, 0] |= ~clicked.any(axis=1)
+    top = np.argsort(-clicked.sum(axis=1))[:related.TOP_JOBS]
+    tops = [sum(int(clicked[j, u]) << k for k, j in enumerate(top)) for u in range(len(chance))]
+    tops = np.array(tops, np.uint64).view(np.int64)
+    rows = pa.RecordBatch.from_pydict({"job_id": np.arange(400), "users": [np.flatnonzero(c) for c in clicked], "tops": [tops[c] for c in clicked]})
+    jobs = pa.Table.from_batches(related._with_least([rows], 10))
+
+    made, slices = [], related._slices
+    monkeypatch.setattr(related, "_slices", lambda pairs, most: made.append(pairs.sum()) or slices(pairs, most))
+    got = Counter(zip(*related._best_in_block(jobs, jobs, 10, busy_jobs, 50).to_pydict().values()))
+
+    shared, users = clicked.astype(int) @ clicked.T.astype(int), clicked.sum(axis=1)
+    want = Counter()
+    for a in range(400):
+        best = sorted((b for b in range(400) if b != a and shared[a, b]), key=lambda b: (-shared[a, b], users[b], b))[:10]
+        want.update((a, b, shared[a, b]) for b in best)
+    assert got == want
+    if busy_jobs < 100:
+        assert sum(made) < shared.sum() / 2
